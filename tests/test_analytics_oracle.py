@@ -1,0 +1,39 @@
+"""Analytics queries agree with their DuckDB reference SQL on the sf0.01 tables and on the odd tables."""
+
+import pytest
+
+from oracle import assert_same, duck
+from shopstar.plans import customers, products, sales
+
+CASES = [
+    (customers.customer_metrics, customers.CUSTOMER_METRICS_SQL),
+    (customers.rfm_segments, customers.RFM_SEGMENTS_SQL),
+    (customers.rfm_segmentation, customers.RFM_SEGMENTATION_SQL),
+    (customers.customer_activity, customers.CUSTOMER_ACTIVITY_SQL),
+    (customers.registrations_by_month, customers.REGISTRATIONS_BY_MONTH_SQL),
+    (products.product_sales, products.PRODUCT_SALES_SQL),
+    (products.product_profit, products.PRODUCT_PROFIT_SQL),
+    (products.margin_distribution, products.MARGIN_DISTRIBUTION_SQL),
+    (products.top_categories_by_count, products.TOP_CATEGORIES_BY_COUNT_SQL),
+    (products.top_brands_by_count, products.TOP_BRANDS_BY_COUNT_SQL),
+    (products.top_products_by_revenue, products.TOP_PRODUCTS_BY_REVENUE_SQL),
+    (products.top_categories_by_revenue, products.TOP_CATEGORIES_BY_REVENUE_SQL),
+    (products.top_brands_by_revenue, products.TOP_BRANDS_BY_REVENUE_SQL),
+    (products.top_products_by_margin, products.TOP_PRODUCTS_BY_MARGIN_SQL),
+    (sales.daily_transactions, sales.DAILY_TRANSACTIONS_SQL),
+    (sales.monthly_sales, sales.MONTHLY_SALES_SQL),
+    (sales.weekday_sales, sales.WEEKDAY_SALES_SQL),
+    (sales.hourly_sales, sales.HOURLY_SALES_SQL),
+    (sales.add_time_parts, sales.ADD_TIME_PARTS_SQL),
+    (sales.payment_mix, sales.PAYMENT_MIX_SQL),
+    (sales.channel_mix, sales.CHANNEL_MIX_SQL),
+    (sales.sales_by_country, sales.SALES_BY_COUNTRY_SQL),
+    (sales.sales_by_state, sales.SALES_BY_STATE_SQL),
+]
+
+
+@pytest.mark.parametrize("fn,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
+def test_matches_reference_sql(spark, request, folder, fn, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same(fn(spark, data_dir), duck(sql, data_dir))
