@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions.dedupe import distinct_by
-from shopstar.functions.stats import distribution_report, grouped_box, histogram, summarize
+from shopstar.functions.stats import (HISTOGRAM_SQL_TEMPLATE, distribution_report, grouped_box, histogram,
+                                     summarize)
 from shopstar.session import materialize
 from shopstar.sources.tables import read_table
 
@@ -188,25 +189,6 @@ SELECT brand, count(DISTINCT product_id) AS products FROM products WHERE brand I
 GROUP BY brand ORDER BY products DESC, brand LIMIT 10
 """
 
-# Equal-width bins with the same edge rule as the Spark side: placed by position, corrected against the edges.
-HISTOGRAM_SQL_TEMPLATE = """
-WITH {ctes} v AS ({values}),
-r AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
-             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi, count(x) AS n FROM v),
-g AS (SELECT x, lo, hi, greatest(0, least({bins} - 1, CAST(floor((x - lo) / (hi - lo) * {bins}) AS INTEGER))) AS b0
-      FROM v, r),
-e AS (SELECT x, lo, hi, b0,
-             CASE WHEN x < b0 * ((hi - lo) / {bins}) + lo THEN b0 - 1 ELSE b0 END AS b1 FROM g),
-f AS (SELECT CASE WHEN b1 <> {bins} - 1 AND x >= CASE WHEN b1 + 1 >= {bins} THEN hi
-                                                      ELSE (b1 + 1) * ((hi - lo) / {bins}) + lo END
-                  THEN b1 + 2 ELSE b1 + 1 END AS bin FROM e),
-bins AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, {bins} + 1) t(i))
-SELECT bins.bin, (bins.bin - 1) * ((r.hi - r.lo) / {bins}) + r.lo AS lo,
-       CASE WHEN bins.bin >= {bins} THEN r.hi ELSE bins.bin * ((r.hi - r.lo) / {bins}) + r.lo END AS hi,
-       CAST((SELECT count(*) FROM f WHERE f.bin = bins.bin) AS BIGINT) AS {count_name}
-FROM bins, r WHERE r.n > 0
-"""
-
 MARGIN_DISTRIBUTION_SQL = HISTOGRAM_SQL_TEMPLATE.format(
     ctes=_PROFIT_CTE.strip()[len("WITH "):] + ",",
     values="SELECT profit_margin AS x FROM pr WHERE profit_margin IS NOT NULL AND NOT isnan(profit_margin)",
