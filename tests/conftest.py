@@ -1,7 +1,6 @@
 """Shared fixtures: one local session for the whole run and the test-data folders."""
 
 import os
-import tempfile
 
 import pytest
 
@@ -14,9 +13,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    work = tempfile.mkdtemp(prefix="shopstar-test-")
-    session = build_session("local[8]", 8, "shopstar-tests", {"spark.checkpoint.dir": work,
-                                                                 "spark.driver.memory": "4g"})
+    # The shared work folder comes from spark.checkpoint.dir; shopstar.session picks a fresh local one if unset.
+    session = build_session("local[8]", 8, "shopstar-tests", {"spark.driver.memory": "4g"})
     yield session
     session.stop()
 
