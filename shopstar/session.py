@@ -76,3 +76,23 @@ def materialize(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes the shopstar package importable by the Python workers of this application.
+
+    Jobs that run Python on executors (file decoders, REST fetchers) need the package there; it is zipped once
+    into the shared folder and added with ``addPyFile``, the way any PySpark library is shipped to a cluster.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="shopstar-lib-"), "shopstar")
+    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="shopstar")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
