@@ -9,21 +9,22 @@ import pytest
 
 from oracle import assert_same, duck
 
-MODULES = ["customers", "products", "sales", "profiling", "checks", "documents", "ledger", "inventory",
-           "staging", "browsing", "baskets"]
+MODULES = ["shopstar.plans." + m for m in ("customers", "products", "sales", "profiling", "checks", "documents",
+                                           "ledger", "inventory", "staging", "browsing", "baskets")]
+MODULES.append("shopstar.streaming.summaries")
 
 
 def _cases():
     out = []
     for name in MODULES:
         try:
-            mod = importlib.import_module(f"shopstar.plans.{name}")
+            mod = importlib.import_module(name)
         except ModuleNotFoundError:
             continue
         for attr in sorted(dir(mod)):
             if attr.endswith("_SQL") and not attr.startswith("_") and hasattr(mod, attr[:-4].lower()):
                 out.append(pytest.param(getattr(mod, attr[:-4].lower()), getattr(mod, attr),
-                                        id=f"{name}.{attr[:-4].lower()}"))
+                                        id=f"{name.split('.')[-1]}.{attr[:-4].lower()}"))
     return out
 
 
