@@ -9,8 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 FORMATS = ("parquet", "csv", "json")
 
@@ -29,19 +28,19 @@ def snapshot_name(name: str, entity: str, run_ts: dt.datetime, fmt: str) -> str:
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Writes one table as CSV with a header, JSON lines or Parquet; returns the rows written.
 
-    Rows are counted by an ``Observation`` during the write itself, not by a second pass.
+    The count reads the committed files back (from Parquet footers when Parquet), so it reports what is on
+    storage, not what was planned.
     """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; use one of {', '.join(FORMATS)}")
-    obs = Observation(f"rows_{abs(hash(path))}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).csv(path)
     elif fmt == "json":
         writer.options(**TEXT_TIME_OPTIONS).json(path)
     else:
         writer.parquet(path)
-    return int(obs.get["rows"])
+    return int(read_table_file(df.sparkSession, path, fmt, df.schema).count())
 
 
 def write_snapshot(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, name: str,
