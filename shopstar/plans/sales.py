@@ -68,6 +68,44 @@ def add_time_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return add_time_parts_frame(tx).select("transaction_id", "date", "month", "day_of_week", "hour")
 
 
+def add_date_keys_frame(df: DataFrame, ts: str = "created_at") -> DataFrame:
+    """Adds the warehouse keys of a timestamp: ``date_id`` (yyyyMMdd as int) and ``transaction_time`` (HH:mm:ss)."""
+    return df.withColumns({"date_id": F.date_format(ts, "yyyyMMdd").cast("int"),
+                           "transaction_time": F.date_format(ts, "HH:mm:ss")})
+
+
+def add_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction's date key and time of day, derived from ``created_at`` (stored ones are ignored)."""
+    tx = distinct_transactions(spark, data_dir, "created_at")
+    return add_date_keys_frame(tx).select("transaction_id", "date_id", "transaction_time")
+
+
+def date_dimension_frame(spark: SparkSession, start, end) -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive (none when end is before start).
+
+    Sunday is day 0, weeks are ISO weeks, Saturday and Sunday are the weekend; holidays are not known here. Days
+    come from ``spark.range``, so the calendar is generated in parallel, not in one task.
+    """
+    n = (end - start).days + 1 if start is not None and end is not None else 0
+    days = spark.range(0, max(n, 0)).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("full_date"))
+    dow = (F.dayofweek("full_date") - 1).cast("int")
+    return days.select(
+        F.date_format("full_date", "yyyyMMdd").cast("int").alias("date_id"), "full_date",
+        dow.alias("day_of_week"), F.date_format("full_date", "EEEE").alias("day_name"),
+        F.dayofmonth("full_date").alias("day_of_month"), F.dayofyear("full_date").alias("day_of_year"),
+        F.weekofyear("full_date").alias("week_of_year"), F.month("full_date").alias("month_number"),
+        F.date_format("full_date", "MMMM").alias("month_name"), F.quarter("full_date").alias("quarter"),
+        F.year("full_date").alias("year"), dow.isin(0, 6).alias("is_weekend"), F.lit(False).alias("is_holiday"),
+        F.lit(None).cast("string").alias("holiday_name"))
+
+
+def date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date table over the days the transactions span."""
+    span = read_table(spark, data_dir, "transactions").agg(
+        F.to_date(F.min("created_at")).alias("lo"), F.to_date(F.max("created_at")).alias("hi")).first()
+    return date_dimension_frame(spark, span["lo"], span["hi"])
+
+
 def _mix(tx: DataFrame, col: str) -> DataFrame:
     counts = tx.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("transaction_count"))
     # The window runs over the aggregated result: one row per distinct method.
@@ -185,3 +223,21 @@ SELECT l.country, l.state, count(*) AS transaction_count, CAST(sum(tx.total_amou
 FROM tx JOIN locations l USING (location_id) WHERE l.country IS NOT NULL AND l.state IS NOT NULL
 GROUP BY 1, 2 ORDER BY total_sales DESC, country, state LIMIT 10
 """
+
+ADD_DATE_KEYS_SQL = _TX + """
+SELECT transaction_id, CAST(strftime(created_at, '%Y%m%d') AS INTEGER) AS date_id,
+       strftime(created_at, '%H:%M:%S') AS transaction_time FROM tx
+"""
+
+DATE_DIMENSION_SQL = """
+WITH b AS (SELECT CAST(min(created_at) AS DATE) AS lo, CAST(max(created_at) AS DATE) AS hi FROM transactions),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS full_date FROM b)
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_id, full_date,
+       CAST(dayofweek(full_date) AS INTEGER) AS day_of_week, dayname(full_date) AS day_name,
+       CAST(dayofmonth(full_date) AS INTEGER) AS day_of_month, CAST(dayofyear(full_date) AS INTEGER) AS day_of_year,
+       CAST(weekofyear(full_date) AS INTEGER) AS week_of_year, CAST(month(full_date) AS INTEGER) AS month_number,
+       monthname(full_date) AS month_name, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(year(full_date) AS INTEGER) AS year, dayofweek(full_date) IN (0, 6) AS is_weekend,
+       false AS is_holiday, CAST(NULL AS VARCHAR) AS holiday_name
+FROM d
+"""
