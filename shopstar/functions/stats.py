@@ -250,3 +250,42 @@ SELECT bins.bin, (bins.bin - 1) * ((r.hi - r.lo) / {bins}) + r.lo AS lo,
        CAST((SELECT count(*) FROM f WHERE f.bin = bins.bin) AS BIGINT) AS {count_name}
 FROM bins, r WHERE r.n > 0
 """
+
+
+def distribution_sql(values: str, bins: int, ctes: str = "", whiskers: bool = True, metric: str | None = None) -> str:
+    """DuckDB SQL for the same long report as `distribution_report` (or one metric of `summary_and_histograms`).
+
+    ``values`` is a query giving one double column ``x``; ``ctes`` may define what it reads. Used as a reference in
+    tests, with the same bin-edge rule as the Spark side.
+    """
+    lead = f"'{metric}' AS metric, " if metric else ""
+    lead_b = f"'{metric}', " if metric else ""
+    measures = [("count", "CAST(n AS DOUBLE)"), ("mean", "mean"), ("std", "std"), ("min", "mn"), ("25%", "q1"),
+                ("50%", "q2"), ("75%", "q3"), ("max", "mx")]
+    parts = [f"SELECT {lead if i == 0 else lead_b}'{m}' AS measure, CAST(NULL AS INTEGER) AS bin, "
+             f"CAST(NULL AS DOUBLE) AS lo, CAST(NULL AS DOUBLE) AS hi, CAST({e} AS DOUBLE) AS value FROM s"
+             for i, (m, e) in enumerate(measures)]
+    if whiskers:
+        parts += [f"SELECT {lead_b}'whisker_low', NULL, NULL, NULL, CAST(wl AS DOUBLE) FROM w",
+                  f"SELECT {lead_b}'whisker_high', NULL, NULL, NULL, CAST(wh AS DOUBLE) FROM w",
+                  f"SELECT {lead_b}'outliers', NULL, NULL, NULL, CAST(o AS DOUBLE) FROM w"]
+    parts.append(f"SELECT {lead_b}'bin', bin, lo, hi, CAST(c AS DOUBLE) FROM h")
+    return f"""
+WITH {ctes} v AS ({values}),
+s AS (SELECT count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS mn, max(x) AS mx,
+             quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2, quantile_cont(x, 0.75) AS q3 FROM v),
+w AS (SELECT min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS wl, max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS wh,
+             count(x) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS o FROM v, s),
+r AS (SELECT CASE WHEN mn = mx THEN mn - 0.5 ELSE mn END AS lo, CASE WHEN mn = mx THEN mx + 0.5 ELSE mx END AS hi, n
+      FROM s),
+g AS (SELECT x, lo, hi, greatest(0, least({bins} - 1, CAST(floor((x - lo) / (hi - lo) * {bins}) AS INTEGER))) AS b0
+      FROM v, r WHERE x IS NOT NULL),
+e AS (SELECT x, lo, hi, CASE WHEN x < b0 * ((hi - lo) / {bins}) + lo THEN b0 - 1 ELSE b0 END AS b1 FROM g),
+f AS (SELECT CASE WHEN b1 <> {bins} - 1 AND x >= CASE WHEN b1 + 1 >= {bins} THEN hi
+                                                      ELSE (b1 + 1) * ((hi - lo) / {bins}) + lo END
+                  THEN b1 + 2 ELSE b1 + 1 END AS bin FROM e),
+h AS (SELECT CAST(i AS INTEGER) AS bin, (i - 1) * ((r.hi - r.lo) / {bins}) + r.lo AS lo,
+             CASE WHEN i >= {bins} THEN r.hi ELSE i * ((r.hi - r.lo) / {bins}) + r.lo END AS hi,
+             (SELECT count(*) FROM f WHERE f.bin = i) AS c
+      FROM range(1, {bins} + 1) t(i), r WHERE r.n > 0)
+""" + "\nUNION ALL\n".join(parts)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions.dedupe import distinct_by
-from shopstar.functions.stats import (HISTOGRAM_SQL_TEMPLATE, distribution_report, grouped_box, histogram,
-                                     summarize)
+from shopstar.functions.stats import (HISTOGRAM_SQL_TEMPLATE, distribution_report, distribution_sql, grouped_box,
+                                     histogram, summarize)
 from shopstar.session import materialize
 from shopstar.sources.tables import read_table
 
@@ -193,3 +193,20 @@ MARGIN_DISTRIBUTION_SQL = HISTOGRAM_SQL_TEMPLATE.format(
     ctes=_PROFIT_CTE.strip()[len("WITH "):] + ",",
     values="SELECT profit_margin AS x FROM pr WHERE profit_margin IS NOT NULL AND NOT isnan(profit_margin)",
     bins=30, count_name="products")
+
+PRICE_DISTRIBUTION_SQL = distribution_sql(
+    "SELECT CAST(unit_price AS DOUBLE) AS x FROM (SELECT DISTINCT product_id, unit_price FROM products) "
+    "WHERE unit_price IS NOT NULL", 30)
+
+PRICE_BY_TOP_CATEGORIES_SQL = """
+WITH p AS (SELECT DISTINCT product_id, category, CAST(unit_price AS DOUBLE) AS x FROM products),
+top AS (SELECT category FROM p WHERE category IS NOT NULL GROUP BY category ORDER BY count(*) DESC, category LIMIT 5),
+v AS (SELECT category, x FROM p WHERE category IN (SELECT category FROM top) AND x IS NOT NULL),
+q AS (SELECT category, count(x) AS products, min(x) AS mn, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS q2,
+             quantile_cont(x, 0.75) AS q3, max(x) AS mx FROM v GROUP BY category)
+SELECT q.category, q.products, q.mn AS "min", q.q1, q.q2 AS median, q.q3, q.mx AS "max",
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high,
+       count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS outliers
+FROM v JOIN q USING (category) GROUP BY q.category, q.products, q.mn, q.q1, q.q2, q.q3, q.mx
+"""

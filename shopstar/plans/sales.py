@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.dedupe import distinct_by
-from shopstar.functions.stats import distribution_report
+from shopstar.functions.stats import distribution_report, distribution_sql
 from shopstar.sources.tables import read_table
 
 # English day names, Monday first, as the weekday report lists them.
@@ -241,3 +241,11 @@ SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS date_id, full_date,
        false AS is_holiday, CAST(NULL AS VARCHAR) AS holiday_name
 FROM d
 """
+
+AMOUNT_DISTRIBUTION_SQL = distribution_sql(
+    "SELECT CAST(total_amount AS DOUBLE) AS x FROM (SELECT DISTINCT transaction_id, total_amount FROM transactions) "
+    "WHERE total_amount IS NOT NULL", 30)
+
+BASKET_SIZE_STATS_SQL = distribution_sql(
+    "SELECT CAST(count(*) AS DOUBLE) AS x FROM (SELECT DISTINCT transaction_item_id, transaction_id "
+    "FROM transaction_items) WHERE transaction_id IS NOT NULL GROUP BY transaction_id", 20)
