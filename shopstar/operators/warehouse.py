@@ -26,6 +26,32 @@ def batch_id_of(run_ts: dt.datetime) -> str:
     return run_ts.strftime("%Y%m%d%H%M%S")
 
 
+def connector_batch_id(name: str, run_ts: dt.datetime) -> Column:
+    """The batch id a connector run stamps: the MD5 of ``<name>_<yyyyMMddHHmmss>``."""
+    return F.md5(F.lit(f"{name}_{batch_id_of(run_ts)}"))
+
+
+def active_only(df: DataFrame) -> DataFrame:
+    """Rows whose ``is_active`` is true (unknown counts as not active)."""
+    return df.where(F.coalesce(F.col("is_active"), F.lit(False)))
+
+
+def filter_top_groups(df: DataFrame, col: str, k: int = 5) -> DataFrame:
+    """Rows of the ``k`` most frequent non-null values of ``col`` (ties by value ascending).
+
+    The top list holds at most ``k`` rows by construction, so it is broadcast to a semi-join.
+    """
+    top = (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+           .orderBy(F.desc("_n"), F.asc(col)).limit(k).select(col))
+    return df.join(F.broadcast(top), col, "left_semi")
+
+
+def find_orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
+    """Child rows whose key is null or has no parent (a null key never matches)."""
+    keys = parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return child.join(keys, key, "left_anti")
+
+
 def stamp_lineage(df: DataFrame, source: str, run_ts: dt.datetime, overwrite: bool = True) -> DataFrame:
     """Adds ``source``, ``batch_id`` and ``processed_at``; with ``overwrite=False`` only the absent ones."""
     stamps = {"source": F.lit(source), "batch_id": F.lit(batch_id_of(run_ts)),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shopstar.functions.dedupe import distinct_by
 from shopstar.functions.stats import (HISTOGRAM_SQL_TEMPLATE, distribution_report, distribution_sql, grouped_box,
                                      histogram, summarize)
+from shopstar.operators.warehouse import filter_top_groups
 from shopstar.session import materialize
 from shopstar.sources.tables import read_table
 
@@ -96,9 +97,7 @@ def price_by_top_categories(spark: SparkSession, data_dir: str, k: int = 5) -> D
     """Unit price box figures for each of the k categories with the most products."""
     products = distinct_by(read_table(spark, data_dir, "products").select("product_id", "category", "unit_price"),
                            "product_id")
-    top = _ranked_counts(products, "category", k).select("category")
-    # `top` holds at most k rows by construction, so broadcasting it is safe at any scale.
-    chosen = products.join(F.broadcast(top), "category", "left_semi").select(
+    chosen = filter_top_groups(products, "category", k).select(
         "category", F.col("unit_price").cast("double").alias("price"))
     box = grouped_box(chosen, "category", "price")
     extremes = chosen.groupBy("category").agg(F.min("price").alias("min"), F.max("price").alias("max"))

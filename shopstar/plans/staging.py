@@ -66,31 +66,63 @@ def _exists(spark: SparkSession, data_dir: str, table: str) -> bool:
         return False
 
 
+def load_latest_batch(spark: SparkSession, snapshot_dir: str, staging_dir: str | None = None,
+                      source: str = SOURCE, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Stages the newest complete snapshot of each entity found in a snapshot folder.
+
+    Each entity's newest snapshot (``<name>_<entity>_<yyyyMMdd_HHmmss>.<format>``, complete only with its
+    ``_SUCCESS`` marker) is read and staged like a data folder's tables; entities without a snapshot are skipped.
+    """
+    from shopstar.sources import snapshots
+    tables = {}
+    for entity in ("customers", "products", "transactions", "transaction_items", "locations"):
+        try:
+            tables[entity] = snapshots.read_latest(spark, snapshot_dir, entity)
+        except FileNotFoundError:
+            continue
+    return stage_tables(spark, tables, staging_dir, source, run_ts)
+
+
 def load_batch_to_staging(spark: SparkSession, data_dir: str, staging_dir: str | None = None,
                           source: str = SOURCE, run_ts: dt.datetime = RUN_TS) -> DataFrame:
-    """Stages the newest entity snapshot into the four staging tables and reports each load.
+    """Stages the entity tables of a data folder into the four staging tables and reports each load."""
+    tables = {e: read_table(spark, data_dir, e)
+              for e in ("customers", "products", "transactions", "transaction_items", "locations")
+              if _exists(spark, data_dir, e)}
+    return stage_tables(spark, tables, staging_dir, source, run_ts)
+
+
+def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], staging_dir: str | None = None,
+                 source: str = SOURCE, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Stages entity tables into the four staging tables, stamped with lineage, and reports each load.
 
     Each staging table is partitioned by ``batch_id`` and written with dynamic partition overwrite, so a rerun of
     the batch replaces exactly that batch, and the job commit publishes a table's rows all together. Lines whose
-    keys do not resolve go to a quarantine table with the reason.
+    keys do not resolve go to a quarantine table with the reason. Missing entities are reported as skipped.
     """
     staging_dir = staging_dir or new_work_dir(spark, "staging")
     batch = W.batch_id_of(run_ts)
     reports = []
     for entity, target in STAGING_TARGETS.items():
-        if not _exists(spark, data_dir, entity):
+        if entity not in tables:
             reports.append((entity, target, 0, 0, 0, "skipped"))
             continue
-        source_rows = read_table(spark, data_dir, entity).count()
+        source_rows = tables[entity].count()
         rejected = 0
         if entity == "customers":
-            staged = W.stage_customers(read_table(spark, data_dir, entity))
+            staged = W.stage_customers(tables[entity])
         elif entity == "products":
-            staged = W.stage_products(read_table(spark, data_dir, entity))
+            staged = W.stage_products(tables[entity])
         elif entity == "transactions":
-            staged = stage_transactions(spark, data_dir)
+            if "customers" not in tables or "locations" not in tables:
+                reports.append((entity, target, source_rows, 0, 0, "skipped"))
+                continue
+            staged = W.stage_transactions(tables[entity], tables["customers"], tables["locations"])
         else:
-            resolved = _resolved_items(spark, data_dir)
+            if "transactions" not in tables or "products" not in tables:
+                reports.append((entity, target, source_rows, 0, 0, "skipped"))
+                continue
+            resolved = W.resolve_items(tables[entity], tables["transactions"], tables["products"])
             rejects = W.stamp_lineage(W.rejected_items(resolved), source, run_ts)
             (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(f"{staging_dir}/_quarantine/{target}"))

@@ -67,11 +67,12 @@ def read_table_file(spark: SparkSession, path: str, fmt: str, schema=None) -> Da
     return reader.parquet(path)
 
 
-_NAME = re.compile(r"^(?P<name>.+)_(?P<entity>[a-z_]+)_(?P<ts>\d{8}_\d{6})\.(?P<fmt>[A-Za-z]+)$")
+def list_snapshots(spark: SparkSession, directory: str, entity: str) -> list[tuple[str, str, str]]:
+    """(timestamp, format, path) of the complete snapshot directories of ``entity``, via the Hadoop file system.
 
-
-def list_snapshots(spark: SparkSession, directory: str) -> list[tuple[str, str, str, str]]:
-    """(entity, timestamp, format, path) of complete snapshot directories, through the Hadoop file system."""
+    Names are matched against the entity itself, so entity names that contain underscores stay unambiguous.
+    """
+    pattern = re.compile(rf"^.+_{re.escape(entity)}_(\d{{8}}_\d{{6}})\.([A-Za-z]+)$")
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(directory)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -80,16 +81,16 @@ def list_snapshots(spark: SparkSession, directory: str) -> list[tuple[str, str,
         return out
     for status in fs.listStatus(hpath):
         p = status.getPath()
-        m = _NAME.match(p.getName())
+        m = pattern.match(p.getName())
         if not m or not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
             continue
-        out.append((m.group("entity"), m.group("ts"), m.group("fmt").lower(), p.toString()))
+        out.append((m.group(1), m.group(2).lower(), p.toString()))
     return out
 
 
 def read_latest(spark: SparkSession, directory: str, entity: str, schema=None) -> DataFrame:
     """Reads the complete snapshot of ``entity`` whose timestamp sorts last; only that one is scanned."""
-    found = sorted((ts, fmt, path) for e, ts, fmt, path in list_snapshots(spark, directory) if e == entity)
+    found = sorted(list_snapshots(spark, directory, entity))
     if not found:
         raise FileNotFoundError(f"no complete snapshot of {entity} in {directory}")
     _, fmt, path = found[-1]

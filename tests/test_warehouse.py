@@ -96,3 +96,29 @@ def test_missing_entity_is_skipped(spark, sf_small, tmp_path):
         spark, str(data), staging_dir=str(tmp_path / "stg")).collect()}
     assert report == {"customers": "loaded", "products": "skipped", "transactions": "loaded",
                       "transaction_items": "skipped"}
+
+
+def test_small_operators(spark):
+    # Made-up rows for the test.
+    df = spark.createDataFrame([(1, "a", True), (2, "a", None), (3, "b", False), (4, "c", True), (5, "a", True),
+                                (6, "b", True)], "id int, g string, is_active boolean")
+    assert sorted(r["id"] for r in W.active_only(df).collect()) == [1, 4, 5, 6]
+    assert sorted(r["id"] for r in W.filter_top_groups(df, "g", 2).collect()) == [1, 2, 3, 5, 6]
+    parents = spark.createDataFrame([(1,), (3,)], "id int")
+    child = spark.createDataFrame([(1,), (2,), (None,)], "id int")
+    assert sorted((r["id"] is None, r["id"]) for r in W.find_orphans(child, parents, "id").collect()) == \
+        [(False, 2), (True, None)]
+    import hashlib
+    got = spark.range(1).select(W.connector_batch_id("shop", dt.datetime(2026, 1, 1))).first()[0]
+    assert got == hashlib.md5(b"shop_20260101000000").hexdigest()
+
+
+def test_latest_snapshot_batch_is_staged(spark, sf_small, tmp_path):
+    from shopstar.plans import landing
+    snaps = str(tmp_path / "snaps")
+    landing.write_entity_snapshot(spark, sf_small, snaps)
+    report = {r["entity"]: r.asDict() for r in staging.load_latest_batch(
+        spark, snaps, staging_dir=str(tmp_path / "stg")).collect()}
+    direct = {r["entity"]: r.asDict() for r in staging.load_batch_to_staging(
+        spark, sf_small, staging_dir=str(tmp_path / "stg2")).collect()}
+    assert report == direct
