@@ -123,8 +123,29 @@ def find_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_by(items.join(parents, "transaction_id", "left_anti"), "transaction_item_id").select(*items.columns)
 
 
+def _range_rules(entity: str) -> list:
+    """Value and date ranges as row counts: a range check passes exactly when no value lies outside it, so it
+    joins the table's single aggregate; its violations are the rows outside the bounds."""
+    rules = []
+    for e, c, lo, hi in VALUE_RANGES:
+        if e == entity:
+            x = F.col(c).cast("double")
+            outside = (x < F.lit(lo)) | (x > F.lit(hi)) if hi is not None else (x < F.lit(lo))
+            rules.append(Q.CountRule(e, "value_range", c, "error", F.count_if(outside)))
+    for e, c in DATE_RANGES:
+        if e == entity:
+            t = F.col(c).cast("timestamp_ntz")
+            outside = (t < F.lit(RANGE_START).cast("timestamp_ntz")) | (t > F.lit(RANGE_END).cast("timestamp_ntz"))
+            rules.append(Q.CountRule(e, "date_range", c, "error", F.count_if(outside)))
+    return rules
+
+
 def all_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every check on every entity, in the common check-row shape."""
+    """Every check on every entity, in the common check-row shape.
+
+    All row-level rules of a table, ranges included, run as that table's one aggregate; foreign keys add one
+    pre-aggregated anti-join each; column and type checks read only schemas.
+    """
     frames = []
     for e in ENTITY_TABLES:
         df = read_table(spark, data_dir, e)
@@ -132,10 +153,9 @@ def all_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                  + Q.non_negative_rules(e, schemas.MONEY_COLUMNS.get(e, [])))
         if e == "transaction_items":
             rules.append(Q.positive_quantity_rule())
+        rules += _range_rules(e)
         frames.append(Q.run_count_rules(df, rules).select(*Q.CHECK_COLUMNS))
     frames.append(Q.as_check_rows(check_foreign_keys(spark, data_dir), "foreign_key"))
-    frames.append(Q.as_check_rows(check_value_range(spark, data_dir), "value_range"))
-    frames.append(Q.as_check_rows(check_date_range(spark, data_dir), "date_range"))
     columns = check_columns(spark, data_dir)
     frames.append(Q.as_check_rows(columns.where(F.col("status") != "ok"), "columns"))
     frames.append(Q.as_check_rows(check_types(spark, data_dir), "type"))
