@@ -92,7 +92,13 @@ def ship_package(spark: SparkSession) -> None:
         return
     import shutil
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="shopstar-lib-"), "shopstar")
+    root = shared_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    # The zip is built where the driver can write it: the shared folder when it is a local path, otherwise a
+    # driver-side folder; addPyFile then serves it to every executor.
+    if "://" in local_root:
+        local_root = tempfile.mkdtemp(prefix="shopstar-lib-")
+    target = os.path.join(local_root, "lib", uuid.uuid4().hex, "shopstar")
     archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="shopstar")
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
