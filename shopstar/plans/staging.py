@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shopstar import schemas
 from shopstar.operators import warehouse as W
-from shopstar.operators.quality import union_all
 from shopstar.session import new_work_dir
 from shopstar.sources.tables import read_table
 
