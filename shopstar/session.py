@@ -84,21 +84,30 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Makes the shopstar package importable by the Python workers of this application.
 
-    Jobs that run Python on executors (file decoders, REST fetchers) need the package there; it is zipped once
-    into the shared folder and added with ``addPyFile``, the way any PySpark library is shipped to a cluster.
+    Jobs that run Python on executors (file decoders, REST fetchers) need the package there. It is zipped in
+    memory, written through the Hadoop file system into the shared folder, and added with ``addPyFile``, the way
+    any PySpark library is shipped to a cluster.
     """
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
-    import shutil
+    import io
+    import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = shared_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    # The zip is built where the driver can write it: the shared folder when it is a local path, otherwise a
-    # driver-side folder; addPyFile then serves it to every executor.
-    if "://" in local_root:
-        local_root = tempfile.mkdtemp(prefix="shopstar-lib-")
-    target = os.path.join(local_root, "lib", uuid.uuid4().hex, "shopstar")
-    archive = shutil.make_archive(target, "zip", root_dir=os.path.dirname(package_dir), base_dir="shopstar")
-    sc.addPyFile(archive)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    target = f"{shared_root(spark)}/lib/{uuid.uuid4().hex}/shopstar.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
