@@ -88,7 +88,7 @@ def check_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_of(data_dir: str) -> float:
-    """The scale a data folder carries in its name (``.../sf0.1`` is 0.1); 1 when the name carries none."""
+    """The scale a data folder carries in its name (a folder named ``sf2.5`` holds scale 2.5); 1 when it has none."""
     m = re.fullmatch(r"sf(\d+(?:\.\d+)?)", os.path.basename(data_dir.rstrip("/")))
     return float(m.group(1)) if m else 1.0
 
