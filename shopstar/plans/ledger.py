@@ -21,6 +21,11 @@ def line_total(unit_price: Column, quantity: Column, discount: Column) -> Column
     return unit_price * quantity - F.coalesce(discount, F.lit(Decimal("0.00")))
 
 
+def discount_from_percent(unit_price: Column, percent: Column, quantity: Column) -> Column:
+    """A line's discount from a percentage off the unit price, rounded to cents half away from zero."""
+    return F.round(unit_price * percent / F.lit(Decimal(100)) * quantity, 2)
+
+
 def tax_on(amount: Column, rate: Decimal = TAX_RATE) -> Column:
     """Tax on an amount, rounded to cents half away from zero on exact decimals."""
     return F.round(amount * F.lit(rate), 2)

@@ -38,9 +38,18 @@ def catalogue(products: DataFrame, columns=CATALOGUE_COLUMNS) -> DataFrame:
     return distinct_by(products.select(*columns), "product_id")
 
 
+def enrich_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per-product measures with the catalogue's name, category, brand, price and cost.
+
+    Unsold products are absent; products unknown to the catalogue stay, with null attributes. Sales are
+    aggregated before this join, so it sees one row per product.
+    """
+    return sales.join(catalogue(products), "product_id", "left")
+
+
 def product_profit_frame(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Sales measures with catalogue attributes, cost, profit and margin at today's catalogue cost."""
-    joined = sales.join(catalogue(products), "product_id", "left")
+    joined = enrich_products(sales, products)
     total_cost = (F.col("units_sold") * F.col("cost_price")).alias("total_cost")
     profit = F.col("total_revenue") - F.col("total_cost")
     with_cost = joined.select("*", total_cost)

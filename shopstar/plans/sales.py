@@ -121,15 +121,18 @@ def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.where(F.col("channel").isNotNull()).groupBy("channel").agg(F.count(F.lit(1)).alias("transaction_count"))
 
 
-def _with_place(spark: SparkSession, data_dir: str, *place_cols: str) -> DataFrame:
-    """Distinct transactions joined to their location; unknown and null locations drop out.
+def join_locations(tx: DataFrame, locations: DataFrame, *place_cols: str) -> DataFrame:
+    """Transactions with the place columns of their location; unknown and null locations drop out.
 
-    The location table is small and fixed in size; the planner's size check broadcasts it, and AQE re-checks
-    at run time, so no hint is forced here.
+    A null key never matches. The location table is small; the planner's size check broadcasts it, and AQE
+    re-checks at run time, so no hint is forced here.
     """
+    return tx.join(locations.select("location_id", *place_cols), "location_id")
+
+
+def _with_place(spark: SparkSession, data_dir: str, *place_cols: str) -> DataFrame:
     tx = distinct_transactions(spark, data_dir, "location_id", "total_amount")
-    places = read_table(spark, data_dir, "locations").select("location_id", *place_cols)
-    return tx.join(places, "location_id")
+    return join_locations(tx, read_table(spark, data_dir, "locations"), *place_cols)
 
 
 def sales_by_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

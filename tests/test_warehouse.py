@@ -121,3 +121,20 @@ def test_latest_snapshot_batch_is_staged(spark, sf_small, tmp_path):
     direct = {r["entity"]: r.asDict() for r in staging.load_batch_to_staging(
         spark, sf_small, staging_dir=str(tmp_path / "stg2")).collect()}
     assert report == direct
+
+
+def test_line_pricing_rounds_half_away_from_zero(spark):
+    from decimal import Decimal
+
+    from shopstar.plans import ledger
+    # Made-up lines for the test: 2.675 and -2.675 round away from zero on exact decimals.
+    df = spark.createDataFrame([(Decimal("26.75"), 1, Decimal("0.00")), (Decimal("10.00"), 3, Decimal("1.00"))],
+                               "unit_price decimal(10,2), quantity int, discount_amount decimal(10,2)")
+    out = df.select(ledger.tax_on(F.lit(Decimal("33.4375")).cast("decimal(12,4)"), Decimal("0.08")).alias("t"),
+                    ledger.line_total(F.col("unit_price"), F.col("quantity"), F.col("discount_amount")).alias("lt"),
+                    ledger.discount_from_percent(F.col("unit_price"), F.lit(Decimal("10")), F.col("quantity"))
+                    .alias("d")).collect()
+    assert out[0]["t"] == Decimal("2.68") and out[0]["lt"] == Decimal("26.75") and out[0]["d"] == Decimal("2.68")
+    assert out[1]["lt"] == Decimal("29.00") and out[1]["d"] == Decimal("3.00")
+    neg = spark.range(1).select(F.round(F.lit(Decimal("-2.675")), 2).alias("r")).first()["r"]
+    assert neg == Decimal("-2.68")
