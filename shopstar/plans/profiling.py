@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstar.functions.dedupe import distinct_by
 from shopstar.functions.stats import HISTOGRAM_SQL_TEMPLATE
 from shopstar.operators import profile
-from shopstar.sources.tables import SOURCE_TABLES, read_table
+from shopstar.sources.tables import SOURCE_COLUMNS, SOURCE_TABLES, read_table
 
 NUMERIC_COLUMNS = ["total_amount", "discount_amount", "tax_amount", "shipping_amount", "created_at"]
 CATEGORICAL_COLUMNS = ["category", "subcategory", "brand", "supplier"]
@@ -105,3 +105,11 @@ g AS (SELECT CAST(j AS INTEGER) AS point,
 SELECT point, gx AS x, sum(exp(-((gx - x) / h) * ((gx - x) / h) / 2)) / (n * h * sqrt(2 * pi())) AS density
 FROM g, v GROUP BY point, gx, n, h
 """
+
+TABLE_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", count(*) AS \"rows\", CAST({len(SOURCE_COLUMNS[t])} AS INTEGER) AS \"columns\", "
+    f"CAST(NULL AS VARCHAR) AS error FROM {t}" for t in SOURCE_TABLES)
+
+NULL_COUNTS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL) AS nulls FROM {t}"
+    for t in SOURCE_TABLES for c in SOURCE_COLUMNS[t]) + "\n) WHERE nulls > 0"
