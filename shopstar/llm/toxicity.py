@@ -5,13 +5,12 @@ likely original of a disguised word under a character model of the whole corpus.
 then weighed by how often labelled documents that have them are toxic.
 """
 
-from __future__ import annotations
-
 import re
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,16 +172,14 @@ class _CountFeatures:
 
 
 class _Score:
-    def __init__(self, counts, weights, base: float):
-        self.counts, self.weights, self.base = counts, weights, base
+    def __init__(self, model):
+        self.model = model
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(Restorer(self.counts.value), self.weights.value, self.base)
         for batch in batches:
-            scores = [scorer.score(text.as_py()) for text in batch.column("text")]
-            kept = [c for c in batch.schema.names if c != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())],
-                                             names=[*kept, "score"])
+            scores = [self.model.score(text.as_py()) for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())],
+                                             names=["doc_id", "score"])
 
 
 def held_out(doc_id) -> F.Column:
@@ -190,13 +187,27 @@ def held_out(doc_id) -> F.Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, held_out, score, predicted`` for every row of ``docs``.
+class Model:
+    """What a fitted scorer needs on the executors."""
+
+    def __init__(self, counts, weights, base: float):
+        self.counts, self.weights, self.base = counts, weights, base
+        self._scorer: Scorer | None = None
+
+    def __getstate__(self) -> dict:
+        return {"counts": self.counts, "weights": self.weights, "base": self.base, "_scorer": None}
+
+    def score(self, text: str) -> float:
+        if self._scorer is None:
+            self._scorer = Scorer(Restorer(self.counts.value), self.weights.value, self.base)
+        return self._scorer.score(text)
+
+
+def fit(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learns the character model from all texts and the telling words from labelled ones.
 
     ``labels`` has ``doc_id, toxic``; at most ``TRAINING_ROWS`` labelled documents outside the held-out third are
-    learned from, the character model counts all texts. A null text is empty and gets the lowest score, as every text
-    without telling words does; so do all texts if no label is 1. Null labels are ignored, repeated rows are scored
-    each. Only ``doc_id`` and ``text`` of ``docs`` are read. An empty table gives an empty result.
+    learned from. Null labels are ignored; if no label is 1, every text gets the lowest score.
     """
     spark = docs.sparkSession
     start(spark)
@@ -219,11 +230,31 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
              .groupBy("feature").agg(F.sum("n").alias("n")).collect()}
     weights = {f: (n + PRIOR_ROWS * prior) / (n + CLEAN_COST * other.get(f, 0) + PRIOR_ROWS) for f, n in often.items()}
     telling = spark.sparkContext.broadcast({f: w for f, w in weights.items() if w > prior / 4})
-    scored = texts.mapInArrow(_Score(model, telling, prior / 4), "doc_id long, score double")
+    return Model(model, telling, prior / 4)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, held_out, score, predicted`` for every row of ``docs``; see :func:`fit` for ``labels``.
+
+    A null text is empty and gets the lowest score, as every text without telling words does. Repeated rows are scored
+    each. Only ``doc_id`` and ``text`` of ``docs`` are read. An empty table gives an empty result.
+    """
+    scored = whole_texts(docs).mapInArrow(_Score(fit(docs, labels)), "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
+def score_rows(docs: DataFrame, labels: DataFrame):
+    """A column function that scores texts in place, so that rows keep all their columns; null texts count as empty."""
+    model = fit(docs, labels)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(text or "") for text in texts], dtype="float64")
+
+    return score
+
+
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity."""
     return score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
