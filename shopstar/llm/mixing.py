@@ -59,9 +59,9 @@ class Mixture(NamedTuple):
         scores = [sum((F.element_at(F.array(*map(F.lit, row)), F.element_at(bins, i + 1) + 1)
                        for i, row in enumerate(table)), F.lit(prior))
                   for prior, table in zip(self.priors, self.tables)]
-        powers = F.transform(F.array(*scores), lambda s: F.exp(s - F.greatest(*scores, scores[0])))
-        total = F.aggregate(powers, F.lit(0.0), lambda a, x: a + x)
-        return F.transform(powers, lambda p: p / total)
+        # One over the sum of the ratios to all domains, so that each score appears in few places.
+        return F.transform(F.array(*scores), lambda s: 1 / F.aggregate(
+            F.array(*scores), F.lit(0.0), lambda total, other: total + F.exp(F.least(other - s, F.lit(600.0)))))
 
     def rate(self, posterior: Column) -> Column:
         """How often to read a document: one, moved along every step of the fit and never below ``LEAST_RATE``."""
@@ -149,7 +149,11 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as its rate says; the columns stay as they are."""
     mixture, _ = fit_mixture(docs, quality_domains(labels))
-    text = F.coalesce("text", F.lit(""))
-    times = copies(mixture.rate(mixture.posterior(F.array(*text_features(text)))), F.col("doc_id"))
-    repeated = F.explode(F.array_repeat(F.struct(*(F.col(f"`{c}`") for c in docs.columns)), times))
-    return docs.select(repeated.alias("row")).select("row.*")
+    names = [f"{part}_{max(map(len, docs.columns), default=0) * '_'}" for part in ("bins", "posterior", "times")]
+    bins, posterior, times = map(F.col, names)  # longer than any column of docs, so they cannot clash
+    rated = (docs.withColumn(names[0], F.array(*text_features(F.coalesce("text", F.lit("")))))
+             .withColumn(names[1], mixture.posterior(bins))
+             .withColumn(names[2], copies(mixture.rate(posterior), F.col("doc_id"))))
+    # An outer explode keeps the optimizer from moving a copy of the whole computation into a filter.
+    return (rated.withColumn(names[0], F.explode_outer(F.array_repeat(F.lit(1), times)))
+            .where(bins.isNotNull()).select(docs.columns))
