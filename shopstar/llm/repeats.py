@@ -27,7 +27,7 @@ from shopstar.session import new_work_dir
 from shopstar.sources.tables import read_table
 
 #: Bytes of text that are parsed together, and in one step of it.
-BATCH_BYTES, STEP = 16 << 20, 1 << 18
+BATCH_BYTES, STEP = 8 << 20, 1 << 18
 #: Bytes that a trigger is judged by.
 TRIGGER = 20
 NOTHING, COVERED, COMPARE = 0, 1, 2
