@@ -22,6 +22,8 @@ from shopstar.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Characters of a window and between the starts of two; windows to learn from at most.
 WINDOW, STRIDE, TRAINING_WINDOWS = 96, 48, 2000
+#: Windows that are tagged together; 512 need about 60 MB.
+BATCH = 512
 #: Shortest span that the tagger may add.
 SHORTEST = 7
 
@@ -132,7 +134,7 @@ class Finder:
             for i in asked:
                 pending.append((i, *windows(texts[i])))
                 size += len(pending[-1][1])
-                if size > 4096:
+                if size > BATCH:
                     self._tag(texts, pending, found)
                     pending, size = [], 0
             self._tag(texts, pending, found)
@@ -142,7 +144,7 @@ class Finder:
         if not pending:
             return
         every = np.concatenate([seen for _, _, seen in pending])
-        tags = np.concatenate([self.tagger.decode(every[a:a + 4096]) for a in range(0, len(every), 4096)])
+        tags = np.concatenate([self.tagger.decode(every[a:a + BATCH]) for a in range(0, len(every), BATCH)])
         at = 0
         for i, starts, _ in pending:
             found[i][1].extend(self._added(texts[i], starts, tags[at:at + len(starts)], found[i][0]))
