@@ -40,9 +40,9 @@ def whole_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Spark's own size estimate of a plan, from file sizes; used only to choose partition counts."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def text_bytes(docs: DataFrame) -> int:
+    """UTF-8 bytes of all texts; used to choose partition counts."""
+    return docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
 
 
 def text_slices(batch: pa.RecordBatch, name: str) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.common import input_bytes, start, stash, text_slices, whole_texts
+from shopstar.llm.common import start, stash, text_bytes, text_slices, whole_texts
 from shopstar.session import new_work_dir
 from shopstar.sources.tables import read_table
 
@@ -297,7 +297,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     spark = docs.sparkSession
     start(spark)
-    parts = max(1, 2 * input_bytes(docs) // BATCH_BYTES)
+    parts = max(1, text_bytes(docs) // (2 * BATCH_BYTES))
     # Bucketed by batch, so that answers travel to the texts and not the texts to the answers.
     name = f"texts_{uuid.uuid4().hex}"
     (whole_texts(docs).mapInArrow(_batches, "doc_id long, text string, batch long").write
