@@ -27,7 +27,7 @@ def table_counts(spark: SparkSession, tables: dict[str, callable]) -> DataFrame:
             df = reader()
             rows.append((name, int(df.count()), len(df.columns), None))
         except Exception as exc:  # one unreadable table must not stop the report
-            rows.append((name, None, None, f"{type(exc).__name__}: {exc}"[:1000]))
+            rows.append((name, None, None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, "table string, rows bigint, columns int, error string")
 
 
@@ -76,12 +76,14 @@ def describe_categorical(df: DataFrame, cols: list[str]) -> DataFrame:
     stack = ", ".join(f"'{c}', `{c}`" for c in cols)
     long = df.select(F.expr(f"stack({len(cols)}, {stack}) as (column, value)")).where(F.col("value").isNotNull())
     pairs = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    return pairs.groupBy("column").agg(
+    found = pairs.groupBy("column").agg(
         F.sum("n").cast("long").alias("count"),
         F.count(F.lit(1)).cast("long").alias("unique"),
         F.min_by("value", F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("top"),
         F.max("n").cast("long").alias("freq"),
     )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")  # a column without values keeps a row
+    return names.join(found, "column", "left").fillna(0, ["count", "unique"])
 
 
 def null_counts(df: DataFrame, table: str) -> DataFrame:

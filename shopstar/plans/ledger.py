@@ -17,8 +17,8 @@ TAX_RATE = Decimal("0.08")
 
 
 def line_total(unit_price: Column, quantity: Column, discount: Column) -> Column:
-    """Net line amount: price times quantity less the discount (a missing discount is the declared default 0)."""
-    return unit_price * quantity - F.coalesce(discount, F.lit(Decimal("0.00")))
+    """Net line amount: price times quantity less the discount; null if any of them is null."""
+    return unit_price * quantity - discount
 
 
 def discount_from_percent(unit_price: Column, percent: Column, quantity: Column) -> Column:
@@ -84,8 +84,8 @@ def header_line_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_LINES_SQL = """
 WITH l AS (SELECT DISTINCT transaction_item_id, unit_price, quantity, discount_amount FROM transaction_items)
 SELECT transaction_item_id,
-       CAST(unit_price * quantity - coalesce(discount_amount, 0) AS DECIMAL(12,2)) AS line_total,
-       CAST(round((unit_price * quantity - coalesce(discount_amount, 0)) * 0.08, 2) AS DECIMAL(12,2)) AS tax_amount
+       CAST(unit_price * quantity - discount_amount AS DECIMAL(12,2)) AS line_total,
+       CAST(round((unit_price * quantity - discount_amount) * 0.08, 2) AS DECIMAL(12,2)) AS tax_amount
 FROM l
 """
 

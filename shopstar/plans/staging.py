@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar import schemas
 from shopstar.operators import warehouse as W
 from shopstar.session import new_work_dir
+from shopstar.sources.batches import replace_batch
 from shopstar.sources.tables import read_table
 
 RUN_TS = dt.datetime(2026, 1, 1)
@@ -48,9 +50,11 @@ def _resolved_items(spark: SparkSession, data_dir: str) -> DataFrame:
                            read_table(spark, data_dir, "transactions"), read_table(spark, data_dir, "products"))
 
 
-def stage_transaction_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines with resolved natural keys; `stage_transaction_items_rejects` holds the rest."""
-    return W.stage_items(_resolved_items(spark, data_dir))
+def stage_transaction_items(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Lines with resolved natural keys; the others are written to ``rejects_path``, by default a new work folder."""
+    resolved = _resolved_items(spark, data_dir)
+    W.rejected_items(resolved).write.parquet(rejects_path or new_work_dir(spark, "rejected_items"))
+    return W.stage_items(resolved)
 
 
 def stage_transaction_items_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +65,9 @@ def _exists(spark: SparkSession, data_dir: str, table: str) -> bool:
     try:
         read_table(spark, data_dir, table).schema
         return True
-    except Exception:  # a missing entity is skipped and reported, not an error
+    except AnalysisException as error:  # a missing entity is skipped and reported; one that cannot be read is an error
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 
@@ -123,15 +129,10 @@ def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], staging_dir:
                 continue
             resolved = W.resolve_items(tables[entity], tables["transactions"], tables["products"])
             rejects = W.stamp_lineage(W.rejected_items(resolved), source, run_ts)
-            (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-             .parquet(f"{staging_dir}/_quarantine/{target}"))
-            rejected = spark.read.parquet(f"{staging_dir}/_quarantine/{target}").where(
-                F.col("batch_id") == batch).count()
+            rejected = replace_batch(rejects, f"{staging_dir}/_quarantine/{target}", batch).count()
             staged = W.stage_items(resolved)
         conformed = W.conform_to_schema(W.stamp_lineage(staged, source, run_ts), schemas.STAGING[target])
-        (conformed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-         .parquet(f"{staging_dir}/{target}"))
-        loaded = spark.read.parquet(f"{staging_dir}/{target}").where(F.col("batch_id") == batch).count()
+        loaded = replace_batch(conformed, f"{staging_dir}/{target}", batch).count()
         reports.append((entity, target, source_rows, loaded, rejected, "loaded" if source_rows else "skipped"))
     return spark.createDataFrame(reports, "entity string, target string, rows_read bigint, rows_loaded bigint, "
                                           "rows_rejected bigint, status string")
@@ -142,13 +143,15 @@ def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], staging_dir:
 
 
 def _load_dimension(spark, staged, key, order, id_col, values, limits, name, out_dir, current, keep=("created_at",),
-                    null_key_allowed=False):
+                    null_key_allowed=False, required=()):
     """Winner per natural key, quarantine of winners that do not fit the dimension, then the upsert."""
     winners = W.latest_staged(staged, key, order)
     bad = W.too_long(limits)
     if not null_key_allowed:
         for k in key:
             bad = bad | F.col(k).isNull()
+    for column in required:
+        bad = bad | F.col(column).isNull()
     good = winners.where(~bad)
     winners.where(bad).write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/{name}")
     dim = W.upsert_dimension(current, good.select(*key, *values), key, id_col, values, keep)
@@ -174,11 +177,11 @@ def product_dimension(spark: SparkSession, products: DataFrame, out_dir: str, cu
     staged = staged.withColumns({"created_at": F.col("processed_at"), "updated_at": F.col("processed_at"),
                                  "is_active": F.lit(True)})
     limits = _limits("products")
-    dim = _load_dimension(spark, staged.where(F.col("product_name").isNotNull()), ["product_key"],
+    dim = _load_dimension(spark, staged, ["product_key"],
                           [F.col("processed_at"), F.col("batch_id")], "product_id",
                           ["product_name", "description", "category", "subcategory", "brand", "supplier",
                            "unit_price", "cost_price", "created_at", "updated_at", "is_active"],
-                          limits, "dim_product", out_dir, current)
+                          limits, "dim_product", out_dir, current, required=("product_name",))
     return dim
 
 

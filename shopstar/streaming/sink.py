@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +51,9 @@ def current_table(spark: SparkSession, sink_path: str, keys: Sequence[str], sche
     """The sink's current rows: the latest changelog row of each key."""
     try:
         log = spark.read.parquet(sink_path)
-    except Exception:  # nothing has been written yet: an empty table with the output schema
+    except AnalysisException as error:  # nothing has been written yet: an empty table with the output schema
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
     cols = [c for c in log.columns if c != BATCH_COLUMN]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(BATCH_COLUMN)).alias("_r"))

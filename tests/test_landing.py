@@ -119,3 +119,12 @@ def test_read_latest_skips_incomplete_snapshot(spark, tmp_path):
     snapshots.write_table(df.limit(1), str(new))
     os.remove(new / "_SUCCESS")
     assert snapshots.read_latest(spark, str(tmp_path), "customers").count() == 3
+
+
+def test_long_fields_and_an_open_quote_lose_no_record():
+    from shopstar.sources.landed import parse_csv_text
+    long = "x" * 300_000
+    assert [(ok, record["b"]) for _, ok, record, _ in parse_csv_text(f"a,b\n1,{long}\n2,y\n")] == [(True, long), (True, "y")]
+    # Deliberately broken for the test: a quote left open in the second record, with 20,000 lines after it.
+    broken = 'a,b\n1,2\n3,"open\n' + "4,some more text here\n" * 20_000
+    assert [ok for _, ok, _, _ in parse_csv_text(broken)] == [True, False]

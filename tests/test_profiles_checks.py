@@ -176,3 +176,10 @@ def test_row_count_tolerance(spark, sf_mid):
     assert got["customers"]["passed"] and not got["products"]["passed"]
     assert got["customers"]["actual"] == len(_pd(sf_mid, "customers"))
     assert math.isclose(got["products"]["expected"], 100)
+
+
+def test_describe_categorical_keeps_a_row_for_a_column_without_values(spark):
+    from shopstar.operators import profile
+    df = spark.createDataFrame([("a", None), ("a", None)], "full string, none string")
+    got = {r["column"]: tuple(r)[1:] for r in profile.describe_categorical(df, ["full", "none"]).collect()}
+    assert got == {"full": (2, 1, "a", 2), "none": (0, 0, None, None)}

@@ -138,3 +138,23 @@ def test_line_pricing_rounds_half_away_from_zero(spark):
     assert out[1]["lt"] == Decimal("29.00") and out[1]["d"] == Decimal("3.00")
     neg = spark.range(1).select(F.round(F.lit(Decimal("-2.675")), 2).alias("r")).first()["r"]
     assert neg == Decimal("-2.68")
+
+
+def test_a_batch_replaces_itself_even_when_it_has_become_empty(spark, tmp_path):
+    from shopstar.sources.batches import replace_batch
+    rows = spark.createDataFrame([(1, "a"), (2, "a")], "x int, batch_id string")
+    other = spark.createDataFrame([(9, "b")], "x int, batch_id string")
+    path = str(tmp_path / "table")
+    assert replace_batch(rows.where("x > 5"), path, "a").count() == 0  # nothing was there before
+    assert replace_batch(rows, path, "a").count() == 2 and replace_batch(other, path, "b").count() == 1
+    assert replace_batch(rows.where("x > 5"), path, "a").count() == 0
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(9, "b")]
+
+
+def test_null_discount_gives_null_totals(spark):
+    from decimal import Decimal
+
+    from shopstar.plans import ledger
+    rows = spark.createDataFrame([(1, Decimal("5.00"), 2, None)], "transaction_item_id long, unit_price decimal(10,2), "
+                                 "quantity int, discount_amount decimal(10,2)")
+    assert ledger.price_lines_frame(rows).first()[1:] == (None, None)
