@@ -10,10 +10,8 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopstar.llm.common import start, whole_texts
 from shopstar.llm.tagger import DIGIT, OWN_CLASS, Tagger, classes
@@ -208,16 +206,23 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in brackets; null texts and other columns stay."""
     start(docs.sparkSession)
     tagger = docs.sparkSession.sparkContext.broadcast(train_tagger(docs))
+    return docs.mapInArrow(_Mask(tagger), docs.schema)
 
-    @F.pandas_udf("string")
-    def masked(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = Finder(tagger.value)
-        for series in texts:
-            found = finder.find([text or "" for text in series])
-            yield series.where(series.isna(), [mask(text, a + b) if text else text
-                                               for text, (a, b) in zip(series, found)])
 
-    return docs.withColumn("text", masked("text"))
+class _Mask:
+    """Arrow map that changes ``text`` alone."""
+
+    def __init__(self, tagger):
+        self.tagger = tagger
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = Finder(self.tagger.value)
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            found = finder.find([text or "" for text in texts])
+            masked = [text and mask(text, a + b) for text, (a, b) in zip(texts, found)]
+            at = batch.schema.get_field_index("text")
+            yield batch.set_column(at, batch.schema.field(at), pa.array(masked, batch.schema.field(at).type))
 
 
 def mask(text: str, spans: list[tuple[int, int, int]]) -> str:

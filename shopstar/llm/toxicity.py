@@ -10,7 +10,6 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,15 +243,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
-def score_rows(docs: DataFrame, labels: DataFrame):
-    """A column function that scores texts in place, so that rows keep all their columns; null texts count as empty."""
-    model = fit(docs, labels)
+class _KeepClean:
+    """Arrow map that drops the rows of toxic texts."""
+
+    def __init__(self, model: Model):
+        self.model = model
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([self.model.score(text.as_py() or "") < TOXIC for text in batch.column("text")],
+                                        pa.bool_()))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([model.score(text or "") for text in texts], dtype="float64")
 
-    return score
+def clean_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that score below ``TOXIC``, with all their columns; null texts count as empty."""
+    return docs.mapInArrow(_KeepClean(fit(docs, labels)), docs.schema)
 
 
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
