@@ -180,7 +180,8 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float
                      .where("doc_id <=> owner").select("node", "text"), "candidates")
     links, tested, leaders = None, None, 1
     while not members.where("open").isEmpty():
-        # The first open texts of each band lead; their number doubles, so that few steps settle any band.
+        # The first open texts of each band lead; their number doubles, so few steps are needed.
+        # A band full of texts that are all alike, but below the threshold, still comes close to comparing all of them.
         ranked = members.where("open").withColumn(
             "place", F.row_number().over(Window.partitionBy("key").orderBy("node")))
         leads = stash(ranked.where(F.col("place") <= leaders).select("key", F.col("node").alias("lead")), "leaders")
