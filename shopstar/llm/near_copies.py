@@ -27,6 +27,7 @@ SHARE = 0.001
 #: large group of near-copies are frequent because of the group, and must still outweigh its members' differences.
 COMMON_WEIGHT = 0.9
 
+_WEIGHT_BITS = np.uint64(24)
 _SLOTS = 22  # bits of the table of samples
 _STEPS = np.random.default_rng(11).integers(1, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _table: list[np.ndarray] = []
@@ -143,64 +144,127 @@ class _Sign:
                      pa.array(keys, kind)], names=["node", "doc_id", "bands"])
 
 
-class _Compare:
-    """Arrow map from pairs of texts to those whose weighted Jaccard similarity is high enough."""
+class _Pack:
+    """Arrow map from (node, text) to the text's weighted shingles in ascending order.
+
+    Each is one number: 40 bits of the shingle, then its weight in units of 1 / 65,536.
+    """
 
-    def __init__(self, weights, threshold: float):
-        self.weights, self.threshold = weights, threshold
+    def __init__(self, weights):
+        self.weights = weights
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = self.weights.value
         for batch in batches:
             for at, part in steps(batch.column("text")):
-                both = [shingles(x) for x in (part, batch.column("lead_text").slice(at, len(part)))]
-                values = [weights.of(s.shingle, s.count) for s in both]
-                pair, shingle, value = (np.concatenate(x) for x in (
-                    [s.text for s in both], [s.shingle for s in both], values))
-                order = np.lexsort((shingle, pair))
-                pair, shingle, value = pair[order], shingle[order], value[order]
-                same = np.flatnonzero((pair[1:] == pair[:-1]) & (shingle[1:] == shingle[:-1]))
-                shared = np.bincount(pair[same], np.minimum(value[same], value[same + 1]), len(part))
-                union = np.bincount(pair, value, len(part)) - shared
-                similarity = shared / np.maximum(union, 1e-9)
+                text, shingle, count = shingles(part)
+                weight = np.rint(self.weights.value.of(shingle, count) * 65536).astype(np.uint64)
+                packed = (shingle >> _WEIGHT_BITS << _WEIGHT_BITS) | weight
+                ends = np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("node").slice(at, len(part)),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(packed.view(np.int64)))],
+                    names=["node", "packed"])
+
+
+def _unpack(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the list, the list and shingle as one ascending key, and weight of each packed shingle."""
+    ends = lists.offsets.to_numpy()
+    packed = lists.values.to_numpy()[ends[0]:ends[-1]].view(np.uint64)
+    row = np.repeat(np.arange(len(lists)), np.diff(ends))
+    weight = (packed & np.uint64((1 << int(_WEIGHT_BITS)) - 1)).astype(np.float64)
+    return row, (row.astype(np.uint64) << np.uint64(40)) | (packed >> _WEIGHT_BITS), weight
+
+
+class _Compare:
+    """Arrow map from pairs of packed texts to those whose weighted Jaccard similarity is high enough."""
+
+    def __init__(self, threshold: float):
+        self.threshold = threshold
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                row, key, weight = _unpack(part.column("packed"))
+                lead_row, lead_key, lead_weight = _unpack(part.column("lead_packed"))
+                place = np.searchsorted(lead_key, key)
+                hit = np.flatnonzero(np.append(lead_key, np.uint64(2**64 - 1))[place] == key)
+                n = part.num_rows
+                shared = np.bincount(row[hit], np.minimum(weight[hit], lead_weight[place[hit]]), n)
+                union = np.bincount(row, weight, n) + np.bincount(lead_row, lead_weight, n) - shared
+                similarity = shared / np.maximum(union, 1)
                 kept = pa.array(np.flatnonzero(similarity >= self.threshold))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(c).slice(at, len(part)).take(kept) for c in ("node", "lead")]
-                    + [pa.array(similarity).take(kept)], names=["node", "lead", "similarity"])
+                    [part.column(c).take(kept) for c in ("node", "lead")] + [pa.array(similarity).take(kept)],
+                    names=["node", "lead", "similarity"])
+
+
+def _with_bounds(members: DataFrame, involved: DataFrame) -> DataFrame:
+    """Members of the bands that have open texts, with the weight of each text (``whole``) and of its shingles that
+    another one of these texts has too (``shared``)."""
+    rest = members.join(members.where("open").select("key").distinct(), "key", "left_semi").drop("whole", "shared")
+    spread = involved.join(rest.select("node").distinct(), "node", "left_semi").select(
+        "node", F.explode("packed").alias("packed")).select(
+        "node", F.shiftright("packed", int(_WEIGHT_BITS)).alias("shingle"),
+        F.col("packed").bitwiseAND((1 << int(_WEIGHT_BITS)) - 1).alias("weight"))
+    own = (spread.groupBy("shingle").agg(F.count("*").alias("texts"), F.first("node").alias("node"),
+                                         F.first("weight").alias("weight"))
+           .where("texts = 1").groupBy("node").agg(F.sum("weight").alias("own")))
+    whole = spread.groupBy("node").agg(F.sum("weight").alias("whole"))
+    bounds = whole.join(own, "node", "left").select(
+        "node", "whole", (F.col("whole") - F.coalesce("own", F.lit(0))).alias("shared"))
+    return rest.join(bounds, "node")
 
 
 def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float) -> DataFrame:
-    """``node, lead, similarity``: links that connect the near-copies among distinct texts."""
+    """``node, lead, similarity``: links that connect the near-copies among distinct texts.
+
+    The first leader of a band is the text that meets most others, such as the original of edited copies. Before
+    further ones lead, each text's shingles that no other candidate has are weighed: two texts can share no more than
+    the rest, which rules out most pairs of heavily edited copies unread, and never a link.
+    """
     bands = signed.select("node", F.posexplode("bands").alias("band", "key")).select(
         "node", F.xxhash64("band", "key").alias("key"))
-    crowded = bands.groupBy("key").count().where("count > 1").select("key")
-    members = stash(bands.join(crowded, "key").select("key", "node", F.lit(True).alias("open")), "bands")
+    sizes = bands.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    crowded = stash(bands.join(sizes, "key"), "bands")
+    members = stash(crowded.join(crowded.groupBy("node").agg(F.sum("size").alias("met")), "node").select(
+        "key", "node", "size", "met", F.lit(True).alias("open"), F.lit(0).alias("whole"), F.lit(0).alias("shared")),
+        "bands")
     involved = stash(texts.join(members.select("node").distinct(), "node", "left_semi")
                      .join(signed.select("node", F.col("doc_id").alias("owner")), "node")
-                     .where("doc_id <=> owner").select("node", "text"), "candidates")
-    links, tested, leaders = None, None, 1
+                     .where("doc_id <=> owner").select("node", "text").dropDuplicates(["node"])
+                     .mapInArrow(_Pack(weights), "node long, packed array<long>"), "candidates")
+    # Similarity s needs a common weight of s / (1 + s) of both texts' weights; the margin covers rounding.
+    reach = (1 + threshold) / threshold * (1 + 1e-6)
+    links, tested, leaders, led = None, None, 1, 0
     while not members.where("open").isEmpty():
-        # The first open texts of each band lead; their number doubles, so few steps are needed.
-        # A band full of texts that are all alike, but below the threshold, still comes close to comparing all of them.
+        if led == 1:
+            members = stash(_with_bounds(members, involved), "bands")
+        # The number of leaders grows fast, so few steps are needed.
         ranked = members.where("open").withColumn(
-            "place", F.row_number().over(Window.partitionBy("key").orderBy("node")))
-        leads = stash(ranked.where(F.col("place") <= leaders).select("key", F.col("node").alias("lead")), "leaders")
-        pairs = members.join(leads, "key").where("node <> lead").select(
+            "place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "node")))
+        leads = stash(ranked.where(F.col("place") <= leaders).select(
+            "key", F.col("node").alias("lead"), F.col("whole").alias("lead_whole"),
+            F.col("shared").alias("lead_shared")), "leaders")
+        pairs = members.join(leads, "key").where("node <> lead").where(
+            F.least("shared", "lead_shared") * reach >= F.col("whole") + F.col("lead_whole")).select(
             F.greatest("node", "lead").alias("node"), F.least("node", "lead").alias("lead")).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["node", "lead"], "left_anti")
         pairs = stash(pairs, "pairs")
-        texts_of_leads = involved.select(F.col("node").alias("lead"), F.col("text").alias("lead_text"))
-        found = stash(pairs.join(involved, "node").join(texts_of_leads, "lead").mapInArrow(
-            _Compare(weights, threshold), "node long, lead long, similarity double"), "links")
+        packed_leads = involved.select(F.col("node").alias("lead"), F.col("packed").alias("lead_packed"))
+        found = stash(pairs.join(involved, "node").join(packed_leads, "lead").mapInArrow(
+            _Compare(threshold), "node long, lead long, similarity double"), "links")
         links = found if links is None else links.unionByName(found)
         tested = pairs if tested is None else tested.unionByName(pairs)
+        led += leaders
         either = links.select("node", "lead").union(links.select("lead", "node"))
         settled = (members.join(leads, "key").join(either.withColumn("linked", F.lit(True)), ["node", "lead"], "left")
                    .where("linked OR node = lead").select("key", "node").distinct().withColumn("done", F.lit(True)))
-        members = stash(members.join(settled, ["key", "node"], "left").select(
-            "key", "node", (F.col("open") & F.col("done").isNull()).alias("open")), "bands")
-        leaders *= 2
+        # A band is finished once all of its texts but one have led.
+        members = stash(members.join(settled, ["key", "node"], "left").withColumn(
+            "open", F.col("open") & F.col("done").isNull() & (F.col("size") > led + 1)).drop("done"), "bands")
+        leaders *= 8
     return links if links is not None else texts.sparkSession.createDataFrame(
         [], "node long, lead long, similarity double")
 

@@ -50,6 +50,22 @@ def test_near_copies_share_a_class(odd_docs):
     assert classes == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4, 6: 6, 7: 7, 8: 8, 9: 9, None: None, 10: 10}
 
 
+def test_edited_copies_gather_around_their_original(spark):
+    """Light edits stay linked to the original; heavy ones are alike in part, but no near-copies of anything."""
+    base, rows, rng = prose(1, 300).split(), [], random.Random(8)
+    rows.append((0, " ".join(base)))
+    for i in range(1, 121):
+        words = list(base)
+        for at in rng.sample(range(5, 295), 2 if i % 2 else 14):
+            words[at] = f"edit{i}x{at}"
+        rows.append((i, " ".join(words)))
+    rows += [(1, rows[1][1]), (500, rows[2][1])]  # a repeated row, and an exact copy of a heavy edit
+    found = near_copies.near_copy_classes(table(spark, rows)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == {
+        i: 2 if i == 500 else 0 if i == 0 or i % 2 else i for i, _ in rows}
+    assert len(found) == 123 and all((r["n_links"] > 0) == (r["class_id"] == 0) for r in found)
+
+
 def test_weighted_samples_agree_as_often_as_texts_are_similar():
     slots = np.arange(4000, dtype=np.uint64)
     hits = 0
