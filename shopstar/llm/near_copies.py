@@ -258,9 +258,9 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float
         links = found if links is None else links.unionByName(found)
         tested = pairs if tested is None else tested.unionByName(pairs)
         led += leaders
-        either = links.select("node", "lead").union(links.select("lead", "node"))
-        settled = (members.join(leads, "key").join(either.withColumn("linked", F.lit(True)), ["node", "lead"], "left")
-                   .where("linked OR node = lead").select("key", "node").distinct().withColumn("done", F.lit(True)))
+        linked = links.select("node", "lead").union(links.select("lead", "node"))
+        settled = (leads.select("key", F.col("lead").alias("node")).union(
+            leads.join(linked, "lead").select("key", "node")).distinct().withColumn("done", F.lit(True)))
         # A band is finished once all of its texts but one have led.
         members = stash(members.join(settled, ["key", "node"], "left").withColumn(
             "open", F.col("open") & F.col("done").isNull() & (F.col("size") > led + 1)).drop("done"), "bands")
