@@ -8,6 +8,7 @@ and filters pushed into Parquet. The source path of every row comes from the hid
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -20,6 +21,7 @@ CSV_OPTION_NAMES = {"sep": "sep", "delimiter": "sep", "encoding": "encoding", "h
                     "quotechar": "quote", "escapechar": "escape", "na_values": "nullValue",
                     "multiline": "multiLine", "comment": "comment", "date_format": "timestampNTZFormat"}
 CORRUPT = "_corrupt_record"
+REPORT_SCHEMA = "source_file string, size_bytes bigint, rows bigint, errors bigint, status string"
 
 
 def _csv_options(options: dict) -> dict:
@@ -73,42 +75,58 @@ class FileSpec:
     options: dict = field(default_factory=dict)
 
 
-def _read(spark: SparkSession, spec: FileSpec, fmt: str, directory: bool) -> DataFrame:
-    base = spark.read
-    if directory:
-        base = base.option("pathGlobFilter", spec.glob)
+def _read(spark: SparkSession, paths: str | list[str], fmt: str, options: dict) -> DataFrame:
     if fmt == "parquet":
-        df = base.parquet(spec.path)
+        df = spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
     elif fmt == "json":
-        df = base.option("multiLine", str(not spec.options.get("lines", True)).lower()).json(spec.path)
+        df = read_json(spark, paths, lines=options.get("lines", True))
     else:
-        df = base.options(**_csv_options(spec.options)).csv(spec.path)
+        df = read_csv(spark, paths, **options)
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
+def _read_directory(spark: SparkSession, spec: FileSpec) -> list[DataFrame]:
+    by_format: dict[str, list[str]] = {}
+    for path, _ in _matching_files(spark, spec.path, spec.glob):
+        if not os.path.basename(path).startswith(("_", ".")):
+            literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", path)  # a reader takes these characters as patterns
+            by_format.setdefault(file_format(path, spec.format), []).append(literal)
+    return [_read(spark, paths, fmt, {k: v for k, v in spec.options.items() if (k == "lines") == (fmt == "json")})
+            for fmt, paths in by_format.items()]
+
+
 def read_files(spark: SparkSession, files: list[FileSpec] = (), directories: list[FileSpec] = ()) -> DataFrame:
     """Explicit files and directory globs as one table, columns unioned by name, with each row's ``source_file``.
 
-    A directory is read with the format of its spec, or of its glob's extension.
+    Each file of a directory is read by its own extension, unless the spec names a format. Files whose names start
+    with ``_`` or ``.`` are markers and are left out. When nothing matches at all, ``ValueError`` is raised.
     """
-    frames = [_read(spark, s, file_format(s.path, s.format), False) for s in files]
-    frames += [_read(spark, s, file_format(s.glob, s.format), True) for s in directories]
+    frames = [_read(spark, s.path, file_format(s.path, s.format), s.options) for s in files]
+    frames += [frame for s in directories for frame in _read_directory(spark, s)]
     if not frames:
         raise ValueError("nothing to read")
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def _matching_files(spark: SparkSession, path: str, glob: str) -> list[tuple[str, int]]:
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, glob)) or []
+    return [(st.getPath().toString(), int(st.getLen())) for st in statuses if st.isFile()]
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    base = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(base)
+
+
 def list_files(spark: SparkSession, path: str, glob: str = "*.*") -> DataFrame:
     """Paths and sizes of the matching files, empty ones included, from the file system's listing.
 
     Only names and sizes are listed (no contents), the same metadata Spark's file index gathers on the driver.
     """
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(path)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base, glob)) or []
-    rows = [(st.getPath().toString(), int(st.getLen())) for st in statuses if st.isFile()]
-    return spark.createDataFrame(rows, "source_file string, size_bytes bigint")
+    return spark.createDataFrame(_matching_files(spark, path, glob), "source_file string, size_bytes bigint")
 
 
 def ingest_report(spark: SparkSession, spec: FileSpec, schema: T.StructType | str, out_dir: str) -> DataFrame:
@@ -116,8 +134,11 @@ def ingest_report(spark: SparkSession, spec: FileSpec, schema: T.StructType | st
 
     Records are parsed in PERMISSIVE mode with a corrupt-record column and written once, with their source file;
     the report is computed from that copy (Spark does not count corrupt records straight off a raw file scan). Counts
-    are joined to the directory listing, so empty files still get their row; a bad file does not stop the run.
+    are joined to the directory listing, so empty files still get their row; a bad file does not stop the run. A path
+    that does not exist gives one row with status ``missing``, and no records are written.
     """
+    if not _exists(spark, spec.path):
+        return spark.createDataFrame([(spec.path, None, 0, 0, "missing")], REPORT_SCHEMA)
     fmt = file_format(spec.glob if spec.format is None else "", spec.format)
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
@@ -142,8 +163,8 @@ def ingest_report(spark: SparkSession, spec: FileSpec, schema: T.StructType | st
 
 
 def run_status(report: DataFrame) -> str:
-    """completed, completed_with_errors, or warning when no file matched."""
-    row = report.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("errors") > 0).alias("bad")).first()
+    """completed, completed_with_errors, or warning when no file matched or the path is missing."""
+    row = report.agg(F.count_if(F.col("status") != "missing").alias("n"), F.count_if(F.col("errors") > 0).alias("bad")).first()
     if not row["n"]:
         return "warning"
     return "completed_with_errors" if row["bad"] else "completed"

@@ -37,6 +37,28 @@ def test_mixed_formats_union_by_name_with_source(spark, tmp_path):
     assert got == [("1", "a", None, "one.csv"), ("2", "b", None, "two.txt"), ("3", None, "x", "three.json")]
 
 
+def test_directory_files_are_read_by_their_own_extension(spark, tmp_path):
+    # A made-up directory for the test; brackets in a name must not act as a pattern.
+    d = tmp_path / "mixed"
+    _write(d / "one.csv", "id|name\n1|a\n")
+    _write(d / "two[1].txt", "id|name\n2|b\n")
+    _write(d / "three.json", '{"id": "3", "extra": "x"}\n')
+    spark.createDataFrame([("4", "d")], "id string, name string").coalesce(1).write.parquet(str(tmp_path / "four"))
+    part = next((tmp_path / "four").glob("part-*.parquet"))
+    (d / "four.parquet").write_bytes(part.read_bytes())
+    df = files.read_files(spark, directories=[files.FileSpec(str(d), options={"sep": "|"})])
+    assert sorted((r["id"], r["name"], r["extra"]) for r in df.collect()) == [
+        ("1", "a", None), ("2", "b", None), ("3", None, "x"), ("4", "d", None)]
+    with pytest.raises(ValueError):
+        files.read_files(spark, directories=[files.FileSpec(str(d), glob="*.none")])
+
+
+def test_missing_path_is_reported(spark, tmp_path):
+    report = files.ingest_report(spark, files.FileSpec(str(tmp_path / "absent")), "id string", str(tmp_path / "out"))
+    assert [tuple(r) for r in report.collect()] == [(str(tmp_path / "absent"), None, 0, 0, "missing")]
+    assert files.run_status(report) == "warning"
+
+
 def test_ingest_report_counts_rows_and_errors_per_file(spark, tmp_path):
     # Made-up landing folder for the test: a clean file, a file with a short and a long row, and an empty file.
     d = tmp_path / "landing"
