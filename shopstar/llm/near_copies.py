@@ -290,18 +290,16 @@ def components(links: DataFrame) -> DataFrame:
             return roots
 
 
-def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id, class_id, n_links, text_key`` for every row of ``docs``.
+def _text_key(text) -> F.Column:
+    """One number for each distinct text; a null text is an empty one."""
+    return F.xxhash64(F.sha2(F.coalesce(text, F.lit("")), 256))
 
-    ``class_id`` is the least ``doc_id`` of the class. Equal texts share a class whatever their length; a null text is
-    empty. ``n_links`` counts the different texts found to be like this one. Texts without words are like equal ones
-    only. Rows with null ids belong to the class of their text, and a class of null ids only has a null ``class_id``.
-    Only ``doc_id`` and ``text`` are read. An empty table gives an empty result.
-    """
+
+def _classified(docs: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id, node, root, class_id, n_links`` for every row of ``docs``; ``root`` names the class, never null."""
     spark = docs.sparkSession
     start(spark)
-    text = F.coalesce("text", F.lit(""))
-    texts = docs.select(F.xxhash64(F.sha2(text, 256)).alias("node"), "doc_id", text.alias("text"))
+    texts = docs.select(_text_key(F.col("text")).alias("node"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     weights = spark.sparkContext.broadcast(common_shingles(texts))
     rows = stash(texts.mapInArrow(_Sign(weights), "node long, doc_id long, bands array<long>"), "signatures")
     signed = stash(rows.groupBy("node").agg(F.min_by("bands", "doc_id").alias("found"), F.first("bands").alias("any"),
@@ -314,8 +312,33 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
              .select("node", "doc_id", F.coalesce("root", "node").alias("root"),
                      F.coalesce("count", F.lit(0)).alias("n_links")))
     named = stash(known.withColumn("class_id", F.min("doc_id").over(Window.partitionBy("root"))), "classes")
-    return rows.select("node", "doc_id").join(named.select("node", "class_id", "n_links"), "node").select(
-        "doc_id", "class_id", "n_links", F.col("node").alias("text_key"))
+    return rows.select("node", "doc_id").join(named.select("node", "root", "class_id", "n_links"), "node")
+
+
+def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """``doc_id, class_id, n_links, text_key`` for every row of ``docs``.
+
+    ``class_id`` is the least ``doc_id`` of the class. Equal texts share a class whatever their length; a null text is
+    empty. ``n_links`` counts the different texts found to be like this one. Texts without words are like equal ones
+    only. Rows with null ids belong to the class of their text, and a class of null ids only has a null ``class_id``.
+    Only ``doc_id`` and ``text`` are read. An empty table gives an empty result.
+    """
+    return _classified(docs, threshold).select("doc_id", "class_id", "n_links", F.col("node").alias("text_key"))
+
+
+def one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """One row of ``docs`` for each class of near-copies, with all its columns.
+
+    It is the row with the least ``doc_id``; null ids come last, and a class of null ids only keeps a row too. Different
+    texts under one id are judged each by itself.
+    """
+    kept = _classified(docs, threshold).groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "node")).alias("least")).select(
+        "root", "least.doc_id", "least.node")
+    # Packed, so that no column of docs can clash with those of the classes.
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (_text_key(F.col("row.text")) == F.col("node"))
+    return rows.join(kept, same).groupBy("root").agg(F.first("row").alias("row")).select("row.*")
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shopstar.llm import (chat, mixing, near_copies, neighbours, personal_data, repeats, sequences, shards, tokens,
                           top_scores, toxicity)
 
@@ -66,6 +67,15 @@ def test_edited_copies_gather_around_their_original(spark):
     assert len(found) == 123 and all((r["n_links"] > 0) == (r["class_id"] == 0) for r in found)
 
 
+def test_one_row_of_each_class_stays_whatever_its_id(spark):
+    """Null ids and different texts under one id are no copies; repeated rows and near-copies are."""
+    a, b, c, d = (prose(i, 80) for i in range(20, 24))
+    rows = [(None, a), (None, b), (None, b), (1, c), (1, d), (1, d), (2, c), (None, c), (None, None), (None, "")]
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, table(spark, rows), "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"] or "") for r in kept) == sorted([(0, a), (0, b), (1, c), (1, d), (0, "")])
+    assert kept[0].asDict().keys() == dict.fromkeys(table(spark, []).columns).keys()
+
+
 def test_weighted_samples_agree_as_often_as_texts_are_similar():
     slots = np.arange(4000, dtype=np.uint64)
     hits = 0
