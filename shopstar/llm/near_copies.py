@@ -3,7 +3,8 @@
 Equal texts are one text from the start. Each distinct text gets improved consistent weighted samples of its TF-IDF
 shingles; texts that agree in a whole band of samples become candidates, and the exact weighted Jaccard similarity
 decides. Within a band texts are compared with a few leaders instead of all with all: whoever is like a leader is
-settled, and the others provide the next leaders. Linked texts form classes.
+settled, and the others provide the next leaders. Linked texts form classes. Settled texts of a band that are still in
+different classes are compared at last, so that no link between two classes is missed.
 """
 
 from __future__ import annotations
@@ -216,8 +217,31 @@ def _with_bounds(members: DataFrame, involved: DataFrame) -> DataFrame:
     return rest.join(bounds, "node")
 
 
-def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float) -> DataFrame:
-    """``node, lead, similarity``: links that connect the near-copies among distinct texts.
+def _across_classes(members: DataFrame, roots: DataFrame, reach: float) -> DataFrame:
+    """``node, lead``: pairs of texts that share a band, led neither, and are in different classes.
+
+    Classes are paired first, so that a large class costs nothing by itself. Pairs that cannot share enough weight are
+    left out; so are texts that cannot with any other, as the other's whole weight is no less than what they share.
+    """
+    rest = stash(members.where(~F.col("has_led") & (F.col("shared") * (reach - 1) >= F.col("whole")))
+                 .join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("root"), "node", "whole",
+                                                     "shared"), "bands")
+    mixed = rest.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("key")
+    groups = rest.join(mixed, "key", "left_semi").select("key", "root").distinct()
+    met = groups.join(groups.withColumnRenamed("root", "lead_root"), "key").where("root < lead_root")
+    leads = rest.select("key", F.col("root").alias("lead_root"), F.col("node").alias("lead"),
+                        F.col("whole").alias("lead_whole"), F.col("shared").alias("lead_shared"))
+    return _within_reach(rest.join(met, ["key", "root"]).join(leads, ["key", "lead_root"]), reach)
+
+
+def _within_reach(pairs: DataFrame, reach: float) -> DataFrame:
+    """The distinct pairs whose weights allow a link, each with its greater node first."""
+    return pairs.where(F.least("shared", "lead_shared") * reach >= F.col("whole") + F.col("lead_whole")).select(
+        F.greatest("node", "lead").alias("node"), F.least("node", "lead").alias("lead")).distinct()
+
+
+def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Links (``node, lead, similarity``) that connect the near-copies among distinct texts, and their components.
 
     The first leader of a band is the text that meets most others, such as the original of edited copies. Before
     further ones lead, each text's shingles that no other candidate has are weighed: two texts can share no more than
@@ -228,14 +252,20 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float
     sizes = bands.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     crowded = stash(bands.join(sizes, "key"), "bands")
     members = stash(crowded.join(crowded.groupBy("node").agg(F.sum("size").alias("met")), "node").select(
-        "key", "node", "size", "met", F.lit(True).alias("open"), F.lit(0).alias("whole"), F.lit(0).alias("shared")),
-        "bands")
+        "key", "node", "size", "met", F.lit(True).alias("open"), F.lit(False).alias("has_led"), F.lit(0).alias("whole"),
+        F.lit(0).alias("shared")), "bands")
     involved = stash(texts.join(members.select("node").distinct(), "node", "left_semi")
                      .join(signed.select("node", F.col("doc_id").alias("owner")), "node")
                      .where("doc_id <=> owner").select("node", "text").dropDuplicates(["node"])
                      .mapInArrow(_Pack(weights), "node long, packed array<long>"), "candidates")
     # Similarity s needs a common weight of s / (1 + s) of both texts' weights; the margin covers rounding.
     reach = (1 + threshold) / threshold * (1 + 1e-6)
+    packed_leads = involved.select(F.col("node").alias("lead"), F.col("packed").alias("lead_packed"))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return stash(pairs.join(involved, "node").join(packed_leads, "lead").mapInArrow(
+            _Compare(threshold), "node long, lead long, similarity double"), "links")
+
     links, tested, leaders, led = None, None, 1, 0
     while not members.where("open").isEmpty():
         if led == 1:
@@ -246,27 +276,32 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float
         leads = stash(ranked.where(F.col("place") <= leaders).select(
             "key", F.col("node").alias("lead"), F.col("whole").alias("lead_whole"),
             F.col("shared").alias("lead_shared")), "leaders")
-        pairs = members.join(leads, "key").where("node <> lead").where(
-            F.least("shared", "lead_shared") * reach >= F.col("whole") + F.col("lead_whole")).select(
-            F.greatest("node", "lead").alias("node"), F.least("node", "lead").alias("lead")).distinct()
+        pairs = _within_reach(members.join(leads, "key").where("node <> lead"), reach)
         if tested is not None:
             pairs = pairs.join(tested, ["node", "lead"], "left_anti")
         pairs = stash(pairs, "pairs")
-        packed_leads = involved.select(F.col("node").alias("lead"), F.col("packed").alias("lead_packed"))
-        found = stash(pairs.join(involved, "node").join(packed_leads, "lead").mapInArrow(
-            _Compare(threshold), "node long, lead long, similarity double"), "links")
+        found = compared(pairs)
         links = found if links is None else links.unionByName(found)
         tested = pairs if tested is None else tested.unionByName(pairs)
         led += leaders
         linked = links.select("node", "lead").union(links.select("lead", "node"))
-        settled = (leads.select("key", F.col("lead").alias("node")).union(
-            leads.join(linked, "lead").select("key", "node")).distinct().withColumn("done", F.lit(True)))
+        settled = (leads.select("key", F.col("lead").alias("node"), F.lit(True).alias("leads")).union(
+            leads.join(linked, "lead").select("key", "node", F.lit(False)))
+            .groupBy("key", "node").agg(F.max("leads").alias("leads")))
         # A band is finished once all of its texts but one have led.
         members = stash(members.join(settled, ["key", "node"], "left").withColumn(
-            "open", F.col("open") & F.col("done").isNull() & (F.col("size") > led + 1)).drop("done"), "bands")
+            "open", F.col("open") & F.col("leads").isNull() & (F.col("size") > led + 1)).withColumn(
+            "has_led", F.col("has_led") | F.coalesce("leads", F.lit(False))).drop("leads"), "bands")
         leaders *= 8
-    return links if links is not None else texts.sparkSession.createDataFrame(
-        [], "node long, lead long, similarity double")
+    if links is None:
+        links = texts.sparkSession.createDataFrame([], "node long, lead long, similarity double")
+    roots = components(links)
+    if led > 1:  # after a single step, each band's texts are like its only leader
+        found = compared(_across_classes(members, roots, reach).join(tested, ["node", "lead"], "left_anti"))
+        if not found.isEmpty():
+            links = links.unionByName(found)
+            roots = components(links)
+    return links, roots
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -305,8 +340,7 @@ def _classified(docs: DataFrame, threshold: float) -> DataFrame:
     signed = stash(rows.groupBy("node").agg(F.min_by("bands", "doc_id").alias("found"), F.first("bands").alias("any"),
                                             F.min("doc_id").alias("doc_id"))
                    .select("node", "doc_id", F.coalesce("found", "any").alias("bands")), "signatures")
-    links = stash(similar_pairs(texts, signed, weights, threshold), "links")
-    roots = components(links)
+    links, roots = similar_pairs(texts, signed, weights, threshold)
     n_links = links.select("node").unionAll(links.select("lead")).groupBy("node").count()
     known = (signed.select("node", "doc_id").join(roots, "node", "left").join(n_links, "node", "left")
              .select("node", "doc_id", F.coalesce("root", "node").alias("root"),

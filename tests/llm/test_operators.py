@@ -67,6 +67,28 @@ def test_edited_copies_gather_around_their_original(spark):
     assert len(found) == 123 and all((r["n_links"] > 0) == (r["class_id"] == 0) for r in found)
 
 
+def test_a_chain_of_edits_joins_two_groups(spark):
+    """Two texts with many light edits each are alike only by way of two edits in between, which never lead."""
+    words, chain, rng = prose(40, 300).split(), [], random.Random(5)
+    for step in range(4):
+        for at in range(20 * step, 20 * step + 20, 5) if step else ():
+            words[at] = f"step{step}x{at}"
+        chain.append(list(words))
+    texts = [chain[0], chain[3]]
+    for i in range(40):
+        edited = list(chain[3 * (i % 2)])
+        for at in rng.sample(range(90, 295, 5), 3):
+            edited[at] = f"edit{i}x{at}"
+        texts.append(edited)
+    rows = [(i, i, " ".join(t)) for i, t in enumerate([*texts, chain[1], chain[2]])]
+    frame = spark.createDataFrame(rows, "node long, doc_id long, text string")
+    signed = frame.selectExpr("node", "doc_id", "array(1L) AS bands")  # all in one band, least node first
+    weights = spark.sparkContext.broadcast(near_copies.common_shingles(frame))
+    links, roots = near_copies.similar_pairs(frame, signed, weights, 0.8)
+    assert links.where("node = 43 AND lead = 42").count() == 1
+    assert {r["node"]: r["root"] for r in roots.collect()} == dict.fromkeys(range(44), 0)
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     """Null ids and different texts under one id are no copies; repeated rows and near-copies are."""
     a, b, c, d = (prose(i, 80) for i in range(20, 24))
