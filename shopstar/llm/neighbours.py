@@ -96,6 +96,7 @@ class _Visit:
         if not cell.num_rows or not asks.num_rows:
             return pa.table({n: pa.array([], pa.int64() if n == "query_id" else pa.binary())
                              for n in ("query_id", "hits", "hit_scores", "near", "near_scores")})
+        cell = cell.select(["is_pivot", "id", "vector"]).group_by(["is_pivot", "id", "vector"]).aggregate([])
         queries = asks.column("query_id").to_numpy()
         vectors = _floats(asks.column("vector")).reshape(len(queries), -1)
         kinds, ids = cell.column("is_pivot").to_numpy(), cell.column("id").to_numpy()
@@ -104,9 +105,14 @@ class _Visit:
         scores[queries[:, None] == np.where(kinds, -1, ids)[None, :]] = -np.inf
         rows = {"query_id": queries, "hits": [], "hit_scores": [], "near": [], "near_scores": []}
         members, pivots = np.flatnonzero(~kinds), np.flatnonzero(kinds)
-        for line in scores:
-            top = members[np.argsort(-line[members], kind="stable")[:self.k]]
-            for name, values in (("hits", ids[top]), ("hit_scores", line[top]), ("near", ids[pivots]),
+        # A matrix product can round equal vectors differently, so whoever is close to the cut is scored row by row.
+        slack = 1e-12 * np.linalg.norm(vectors, axis=1) * np.linalg.norm(matrix, axis=1).max()
+        for query, line, margin in zip(vectors, scores, slack):
+            top = members[np.isfinite(line[members])]
+            if len(top) > self.k:
+                top = top[line[top] >= np.partition(line[top], -self.k)[-self.k] - margin]
+            hits, hit_scores = _merge(ids[top], (matrix[top] * query).sum(axis=1), self.k)
+            for name, values in (("hits", hits), ("hit_scores", hit_scores), ("near", ids[pivots]),
                                  ("near_scores", line[pivots])):
                 rows[name].append(values.tobytes())
         return pa.table(rows)

@@ -216,6 +216,17 @@ def test_graph_search_recall(spark):
     assert found / 600 >= 0.9
 
 
+def test_equal_vectors_rank_by_id(spark):
+    """Of more equal vectors than are asked for, the smallest ids are returned, whatever order the rows have."""
+    x, ids = vectors(300, 4), random.Random(3).sample(range(300), 300)
+    x[:200] = x[0]
+    rows = [(i, x[i].tolist()) for i in [*ids, *ids[:50]]]  # some rows are repeated
+    frame = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = neighbours.nearest_neighbours(frame, frame.where("id IN (5, 150)").distinct(), 10).collect()
+    got = {q: [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (5, 150)}
+    assert got == {5: [0, 1, 2, 3, 4, 6, 7, 8, 9, 10], 150: list(range(10))}
+
+
 def test_repeats_equal_brute_force(spark, odd_docs):
     shared, rows = prose(77, 12), []
     rows += [(i, prose(i, 15) + shared[i % 7:] + prose(i + 50, 9) + shared[:52]) for i in range(40)]
