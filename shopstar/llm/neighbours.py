@@ -21,6 +21,8 @@ from shopstar.sources.tables import read_table
 
 #: Rows for each pivot, and the most pivots (a sample of so many vectors is broadcast: 2 MB at 64 dimensions).
 CELL_ROWS, MAX_PIVOTS = 128, 4096
+#: Vectors of a cell, and queries that open it, that meet in one task; larger cells are split.
+TOGETHER = 4096
 #: Neighbours of a node, and the share of changed edges below which the graph is taken as settled.
 DEGREE, SETTLED = 24, 0.01
 #: Cells a query opens in one step, and the steps without a new result after which it stops.
@@ -86,8 +88,29 @@ def _floats(column) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.float64)
 
 
+def _split_cells(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``cell, part, id, vector`` of all members, and the number of ``parts`` of each cell."""
+    placed = members.select(F.explode("cells").alias("cell"), "id", "vector")
+    parts = stash(placed.groupBy("cell").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("parts")), "cells")
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), "parts").cast("int")
+    return placed.join(F.broadcast(parts), "cell").select("cell", part.alias("part"), "id", "vector"), parts
+
+
+def _meet(cells: DataFrame, parts: DataFrame, asks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``block`` and ``part``: each query meets every part of the cells it opens once.
+
+    The broadcast tables have a row for each cell, so at most ``MAX_PIVOTS``.
+    """
+    blocks = F.broadcast(asks.groupBy("cell").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("blocks")))
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    return (cells.join(blocks, "cell").withColumn("block", every(F.col("blocks"))).drop("blocks"),
+            asks.join(blocks, "cell").join(F.broadcast(parts), "cell", "left")
+            .withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks").cast("int"))
+            .withColumn("part", every(F.coalesce("parts", F.lit(1)))).drop("blocks", "parts"))
+
+
 class _Visit:
-    """Scores one cell's vectors and the pivots next to it for all queries that open the cell."""
+    """Scores vectors of one cell and the pivots next to it for queries that open the cell."""
 
     def __init__(self, k: int):
         self.k = k
@@ -192,9 +215,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
                   "pivots")
     packed = nodes.mapInArrow(_pack_nodes, "near int, vector binary")
     graph = neighbour_graph(nodes).join(packed, "near")
-    cells = stash(members.select(F.explode("cells").alias("cell"), F.lit(False).alias("is_pivot"), "id", "vector")
-                  .unionByName(graph.select(F.col("node").alias("cell"), F.lit(True).alias("is_pivot"),
-                                            F.col("near").cast("long").alias("id"), "vector")), "cells")
+    split, parts = _split_cells(members)
+    cells = stash(split.withColumn("is_pivot", F.lit(False)).unionByName(graph.select(
+        F.col("node").alias("cell"), F.lit(0).alias("part"), F.lit(True).alias("is_pivot"),
+        F.col("near").cast("long").alias("id"), "vector")), "cells")
     none = F.lit(b"")
     state = stash(queries.mapInArrow(_Assign(pivots), placed).select(
         F.col("id").alias("query_id"), "vector", none.alias("opened"), none.alias("pool"),
@@ -204,7 +228,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     finished = None
     while True:
         asks = state.select("query_id", "vector", F.explode("next").alias("cell"))
-        found = cells.groupBy("cell").cogroup(asks.groupBy("cell")).applyInArrow(
+        opened, asks = _meet(cells, parts, asks)
+        found = opened.groupBy("cell", "part", "block").cogroup(asks.groupBy("cell", "part", "block")).applyInArrow(
             lambda cell, asks: visit(cell, asks), _VISIT)
         state = stash(state.groupBy("query_id").cogroup(found.groupBy("query_id"))
                       .applyInArrow(lambda state, found: advance(state, found), _STATE), "search")

@@ -227,6 +227,18 @@ def test_equal_vectors_rank_by_id(spark):
     assert got == {5: [0, 1, 2, 3, 4, 6, 7, 8, 9, 10], 150: list(range(10))}
 
 
+def test_large_cells_are_split_and_every_query_meets_every_member(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "TOGETHER", 100)
+    members = spark.range(1000).selectExpr("id", "binary('x') AS vector", "array(0, 1) AS cells")
+    asks = spark.range(500).selectExpr("id AS query_id", "binary('x') AS vector", "0 AS cell")
+    cells, parts = neighbours._split_cells(members)
+    cells, asks = neighbours._meet(near_copies.stash(cells, "cells"), parts, asks)
+    keys = ["cell", "part", "block"]
+    assert max(r["count"] for side in (cells, asks) for r in side.groupBy(keys).count().collect()) < 200
+    met = cells.join(asks, keys).select("id", "query_id")
+    assert met.count() == met.distinct().count() == 500_000
+
+
 def test_repeats_equal_brute_force(spark, odd_docs):
     shared, rows = prose(77, 12), []
     rows += [(i, prose(i, 15) + shared[i % 7:] + prose(i + 50, 9) + shared[:52]) for i in range(40)]
