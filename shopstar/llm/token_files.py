@@ -37,7 +37,7 @@ FILE_IDS = 1 << 24
 TASK_BYTES = 16 << 20
 MAGIC = b"TOKENS8B"
 #: Remembered chunks per worker, none longer than LONGEST characters; forgetting them changes the speed only.
-CHUNKS, LONGEST = 200_000, 40
+CHUNKS, LONGEST = 300_000, 40
 
 _FILES = T.StructType([T.StructField("file", T.StringType()), T.StructField("part", T.LongType()),
                        T.StructField("nth", T.LongType()), T.StructField("n_ids", T.LongType())])
@@ -46,6 +46,9 @@ _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _PLAIN = re.compile("[\n -~À-ÖØ-öø-ÿ]*")
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: White space beside a space.
+_BESIDE_SPACE = re.compile(r"\s | \s")
+
 _encoders: dict[str, "ChunkEncoder"] = {}
 
 
@@ -76,26 +79,24 @@ class ChunkEncoder:
     def encode(self, text: str) -> bytes:
         """Ids as packed little-endian unsigned 32-bit numbers."""
         body = text.rstrip()
+        after = self._direct(text[len(body):]) if len(body) < len(text) else b""
         first, *rest = body.split(" ")
-        if len(body) < len(text):
-            after = self._direct(text[len(body):])
-        else:
-            after = b""
         known = self._known
         try:
             return b"".join([self._direct(first), *map(known.__getitem__, rest), after])
         except KeyError:
-            new = [c for c in set(rest) if c not in known]
-        if first[-1:].isspace() or any(not c or c[0].isspace() or c[-1].isspace() for c in new):
+            new = list(set(rest).difference(known))
+        joined = f" {' '.join(new)}"
+        if first[-1:].isspace() or joined[-1].isspace() or _BESIDE_SPACE.search(joined):
             return self._direct(text)  # a space beside other white space is not simply the start of a chunk
         if len(known) + len(new) > CHUNKS:
             known.clear()
             new = list(set(rest))
-        known.update(self._learn(new))
+            joined = f" {' '.join(new)}"
+        known.update(self._learn(new, joined))
         ids = b"".join([self._direct(first), *map(known.__getitem__, rest), after])
-        for chunk in new:
-            if len(chunk) > LONGEST:
-                del known[chunk]
+        for chunk in [c for c in new if len(c) > LONGEST]:
+            del known[chunk]
         return ids
 
     def _is_plain(self, text: str) -> bool:
@@ -106,13 +107,16 @@ class ChunkEncoder:
                else self._tokenizer.encode(text, add_special_tokens=False).ids)
         return np.array(ids, "<u4").tobytes()
 
-    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
-        plain = [c for c in chunks if self._is_plain(c)]
-        ids = {c: self._direct(" " + c) for c in set(chunks).difference(plain)}
-        if plain:
-            packed = self._direct(" " + " ".join(plain))
-            cuts = (np.flatnonzero(self._starts[np.frombuffer(packed, "<u4")]) * 4).tolist()
-            ids.update((c, packed[a:b]) for c, a, b in zip(plain, cuts, [*cuts[1:], len(packed)]))
+    def _learn(self, chunks: list[str], joined: str) -> dict[str, bytes]:
+        """Ids of chunks, each behind a space; ``joined`` is all of them so."""
+        ids = {}
+        if not self._is_plain(joined):
+            ids = {c: self._direct(" " + c) for c in chunks if not self._is_plain(c)}
+            chunks = [c for c in chunks if c not in ids]
+            joined = f" {' '.join(chunks)}" if chunks else ""
+        packed = self._direct(joined)
+        cuts = (np.flatnonzero(self._starts[np.frombuffer(packed, "<u4")]) * 4).tolist()
+        ids.update((c, packed[a:b]) for c, a, b in zip(chunks, cuts, [*cuts[1:], len(packed)]))
         return ids
 
 
