@@ -21,6 +21,14 @@ from shopstar.session import materialize
 PLACE_COLUMNS = ["country", "region", "state", "city", "postal_code"]
 
 
+def same_place(prefix: str) -> Column:
+    """True where the place columns equal those named with ``prefix``; null equals null."""
+    match = F.lit(True)
+    for c in PLACE_COLUMNS:
+        match = match & F.col(c).eqNullSafe(F.col(prefix + c))
+    return match
+
+
 def batch_id_of(run_ts: dt.datetime) -> str:
     """The batch id of a run: its time as ``yyyyMMddHHmmss`` text."""
     return run_ts.strftime("%Y%m%d%H%M%S")
@@ -168,14 +176,6 @@ def latest_staged(staged: DataFrame, key: Sequence[str], order: Sequence[Column]
         *[F.col(f"_w.{c}").alias(c) for c in cols])
 
 
-def too_long(limits: dict[str, int]) -> Column:
-    """True when any of the columns is longer (in characters) than its limit."""
-    cond = F.lit(False)
-    for c, n in limits.items():
-        cond = cond | F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))
-    return cond
-
-
 def upsert_dimension(current: DataFrame | None, winners: DataFrame, key: Sequence[str], id_col: str,
                      value_cols: Sequence[str], keep_on_update: Sequence[str] = ()) -> DataFrame:
     """New dimension snapshot: unchanged rows kept, matched keys updated (keeping id and ``keep_on_update``),

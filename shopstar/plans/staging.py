@@ -145,15 +145,12 @@ def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], staging_dir:
 def _load_dimension(spark, staged, key, order, id_col, values, limits, name, out_dir, current, keep=("created_at",),
                     null_key_allowed=False, required=()):
     """Winner per natural key, quarantine of winners that do not fit the dimension, then the upsert."""
-    winners = W.latest_staged(staged, key, order)
-    bad = W.too_long(limits)
-    if not null_key_allowed:
-        for k in key:
-            bad = bad | F.col(k).isNull()
-    for column in required:
-        bad = bad | F.col(column).isNull()
-    good = winners.where(~bad)
-    winners.where(bad).write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/{name}")
+    needed = [*required, *([] if null_key_allowed else key)]
+    reason = F.concat_ws(", ", *[F.when(F.char_length(c) > n, F.lit(f"{c} is longer than {n}")) for c, n in limits.items()],
+                         *[F.when(F.col(c).isNull(), F.lit(f"{c} is missing")) for c in needed])
+    winners = W.latest_staged(staged, key, order).withColumn("reason", reason)
+    good = winners.where("reason = ''")
+    winners.where("reason != ''").write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/{name}")
     dim = W.upsert_dimension(current, good.select(*key, *values), key, id_col, values, keep)
     return _write_snapshot(dim, f"{out_dir}/{name}")
 
@@ -221,36 +218,40 @@ def load_location_dimension(spark: SparkSession, data_dir: str, out_dir: str | N
 FACT_COLUMNS = ["transaction_id", "transaction_key", "customer_id", "date_id", "location_id", "total_amount",
                 "discount_amount", "tax_amount", "shipping_amount", "payment_method", "channel", "transaction_time",
                 "is_return", "created_at"]
+LINE_COLUMNS = ["transaction_item_id", "transaction_id", "product_id", *W.ITEM_MEASURES, "created_at"]
 
 
 def transaction_facts(staged_tx: DataFrame, staged_items: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                       dim_location: DataFrame, out_dir: str, current: DataFrame | None = None,
-                      current_lines: DataFrame | None = None) -> DataFrame:
+                      current_lines: DataFrame | None = None, dim_date: DataFrame | None = None) -> DataFrame:
     """Loads staged transactions and their lines; returns the new fact snapshot.
 
     One winning staged row per transaction key; keys resolve through the dimensions (null keys stay null, a key
-    that does not resolve rejects the transaction); transactions already in ``current`` are skipped. Lines of each
-    loaded transaction come from its winning batch and are never de-duplicated.
+    that does not resolve rejects the transaction, and so does a day that ``dim_date``, if given, lacks). Transactions
+    already in ``current`` are skipped with their lines. Lines of each loaded transaction come from its winning batch
+    and are never de-duplicated. Rejected transactions, their lines, and lines of unknown products go to
+    ``_quarantine`` with a reason. What joins give is written once, then split.
     """
     winners = W.latest_staged(staged_tx, ["transaction_key"], [F.col("processed_at"), F.col("batch_id")])
     if current is not None:
         winners = winners.join(current.select("transaction_key"), "transaction_key", "left_anti")
-    customers = dim_customer.select("customer_key", "customer_id")
+        staged_items = staged_items.join(current.select("transaction_key"), "transaction_key", "left_anti")
     places = dim_location.select(*[F.col(c).alias(f"_d_{c}") for c in W.PLACE_COLUMNS], "location_id")
-    place_match = None
-    for c in W.PLACE_COLUMNS:
-        m = F.col(c).eqNullSafe(F.col(f"_d_{c}"))
-        place_match = m if place_match is None else place_match & m
-    resolved = winners.join(customers, "customer_key", "left").join(places, place_match, "left")
-    has_place = F.lit(False)
-    for c in W.PLACE_COLUMNS:
-        has_place = has_place | F.col(c).isNotNull()
-    reject = ((F.col("customer_key").isNotNull() & F.col("customer_id").isNull())
-              | (has_place & F.col("location_id").isNull()))
-    resolved.where(reject).write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/fact_transaction")
-    good = resolved.where(~reject).select(
-        "transaction_key", "batch_id", "customer_id",
-        F.date_format("transaction_date", "yyyyMMdd").cast("int").alias("date_id"), "location_id",
+    resolved = (winners.withColumn("date_id", F.date_format("transaction_date", "yyyyMMdd").cast("int"))
+                .join(dim_customer.select("customer_key", "customer_id"), "customer_key", "left")
+                .join(places, W.same_place("_d_"), "left"))
+    unknown_day = F.lit(False)
+    if dim_date is not None:
+        resolved = resolved.join(dim_date.select("date_id", F.lit(True).alias("_day")), "date_id", "left")
+        unknown_day = F.col("_day").isNull()
+    has_place = F.coalesce(*W.PLACE_COLUMNS).isNotNull()
+    reason = (F.when(F.col("customer_key").isNotNull() & F.col("customer_id").isNull(), "customer is not in the dimension")
+              .when(has_place & F.col("location_id").isNull(), "location is not in the dimension")
+              .when(unknown_day, "day is not in the dimension"))
+    resolved = _write_snapshot(resolved.withColumn("reason", reason), f"{out_dir}/_resolved/fact_transaction")
+    resolved.where("reason IS NOT NULL").write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/fact_transaction")
+    good = resolved.where("reason IS NULL").select(
+        "transaction_key", "batch_id", "customer_id", "date_id", "location_id",
         "total_amount", "discount_amount", "tax_amount", "shipping_amount", "payment_method", "channel",
         F.date_format("transaction_date", "HH:mm:ss").alias("transaction_time"),
         F.coalesce("is_return", F.lit(False)).alias("is_return"), F.col("transaction_date").alias("created_at"))
@@ -259,21 +260,24 @@ def transaction_facts(staged_tx: DataFrame, staged_items: DataFrame, dim_custome
     new_facts = _write_snapshot(numbered.select(*FACT_COLUMNS, "batch_id"), f"{out_dir}/_new_fact_transaction")
 
     lines = staged_items.join(new_facts.select("transaction_key", "batch_id", "transaction_id"),
-                              ["transaction_key", "batch_id"]).join(
+                              ["transaction_key", "batch_id"], "left").join(
         dim_product.select("product_key", "product_id"), "product_key", "left")
-    lines.where(F.col("product_id").isNull()).write.mode("errorifexists").parquet(
-        f"{out_dir}/_quarantine/fact_transaction_item")
+    reason = (F.when(F.col("transaction_id").isNull(), "transaction is not loaded")
+              .when(F.col("product_id").isNull(), "product is not in the dimension"))
+    lines = _write_snapshot(lines.withColumn("reason", reason), f"{out_dir}/_resolved/fact_transaction_item")
+    lines.where("reason IS NOT NULL").write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/fact_transaction_item")
     line_start = 0 if current_lines is None else (current_lines.agg(F.max("transaction_item_id")).first()[0] or 0)
-    good_lines = lines.where(F.col("product_id").isNotNull()).select(
+    good_lines = lines.where("reason IS NULL").select(
         "transaction_key", "product_key", "transaction_id", "product_id", *W.ITEM_MEASURES,
         F.col("processed_at").alias("created_at"))
     numbered_lines = W.assign_surrogate_ids(good_lines, ["transaction_key", "product_key", *W.ITEM_MEASURES],
                                             "transaction_item_id", int(line_start))
-    _write_snapshot(numbered_lines.select("transaction_item_id", "transaction_id", "product_id", *W.ITEM_MEASURES,
-                                          "created_at"), f"{out_dir}/fact_transaction_item")
-    facts = new_facts.select(*FACT_COLUMNS)
+    facts, line_facts = new_facts.select(*FACT_COLUMNS), numbered_lines.select(*LINE_COLUMNS)
     if current is not None:
         facts = current.select(*FACT_COLUMNS).unionByName(facts)
+    if current_lines is not None:
+        line_facts = current_lines.select(*LINE_COLUMNS).unionByName(line_facts)
+    _write_snapshot(line_facts, f"{out_dir}/fact_transaction_item")
     return _write_snapshot(facts, f"{out_dir}/fact_transaction")
 
 
@@ -282,7 +286,8 @@ def load_transaction_facts(spark: SparkSession, data_dir: str, out_dir: str | No
     """The whole path for one batch: staging, the three dimensions, then the facts."""
     out_dir = out_dir or new_work_dir(spark, "warehouse")
     staged_tx = W.stamp_lineage(stage_transactions(spark, data_dir), source, run_ts)
-    staged_items = W.stamp_lineage(stage_transaction_items(spark, data_dir), source, run_ts)
+    staged_items = W.stamp_lineage(
+        stage_transaction_items(spark, data_dir, f"{out_dir}/_quarantine/stg_transaction_item"), source, run_ts)
     dim_customer = customer_dimension(spark, read_table(spark, data_dir, "customers"), out_dir)
     dim_product = product_dimension(spark, read_table(spark, data_dir, "products"), out_dir)
     dim_location = location_dimension(spark, read_table(spark, data_dir, "locations"), out_dir)
