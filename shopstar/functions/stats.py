@@ -2,17 +2,17 @@
 
 Conventions, shared by every report that uses them:
 
-* quantiles interpolate linearly between order statistics (Spark's exact ``percentile``);
+* quantiles interpolate linearly between order statistics;
 * the standard deviation is the sample one;
 * histogram edges split ``[min, max]`` into equal widths; bins are ``[lo, hi)`` except the last, which is closed;
   a constant column is widened to ``[min - 0.5, max + 0.5]``; a value is placed by its position and then checked
   against the edges, so a value lying exactly on an edge always falls in the bin that starts there;
 * whiskers are the farthest values within 1.5 IQR beyond the quartiles, and outliers are the values outside them.
 
-Scale notes. One-row statistics are computed with a single aggregate whose partial buffers merge map-side; only
-that one row reaches the driver, where it becomes literals in the second pass. Exact ``percentile`` keeps one
-counter per distinct value, not per row, so its buffer is bounded by the value domain (cents for money, seconds
-for durations). Bin counting is a partial aggregate to at most ``bins`` rows per partition.
+Scale notes. Reports count their values once (see :mod:`shopstar.functions.quantiles`) and take summary, whiskers and
+histogram from these counts, so the source is scanned once and a repeated value costs one row. One-row statistics reach
+the driver, where they become literals in the next pass. Bin counting is a partial aggregate to at most ``bins`` rows per
+partition.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-QUARTILES = (0.25, 0.5, 0.75)
+from shopstar.functions.quantiles import count_columns, count_values, summaries
 
 SUMMARY_MEASURES = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
 
@@ -53,32 +53,16 @@ class Summary:
                 ("25%", self.q25), ("50%", self.q50), ("75%", self.q75), ("max", self.max)]
 
 
-def summarize(values: DataFrame, col: str) -> Summary:
-    """Count, mean, sample std, min, quartiles and max of one double column, in one aggregate."""
-    x = F.col(col)
-    row = values.agg(
-        F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
-        F.min(x).alias("mn"), F.max(x).alias("mx"),
-        F.percentile(x, list(QUARTILES)).alias("q"),
-    ).first()
-    q = row["q"] or [None, None, None]
-    return Summary(int(row["n"]), row["mean"], row["std"], row["mn"], q[0], q[1], q[2], row["mx"])
+def summarize_counts(counted: DataFrame, cols: list[str]) -> dict[str, Summary]:
+    """Count, mean, sample std, min, quartiles and max of each column in ``counted`` (from ``count_columns``)."""
+    found = {r["group"]: r for r in summaries(counted).collect()}
+    return {c: Summary(r["count"], r["mean"], r["std"], r["min"], *r["quantiles"], r["max"]) if (r := found.get(c))
+            else Summary(0, *[None] * 7) for c in cols}
 
 
 def summarize_many(values: DataFrame, cols: list[str]) -> dict[str, Summary]:
-    """`summarize` for several double columns of one table, still a single aggregate."""
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c)
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"std{i}"),
-                 F.min(x).alias(f"mn{i}"), F.max(x).alias(f"mx{i}"), F.percentile(x, list(QUARTILES)).alias(f"q{i}")]
-    row = values.agg(*aggs).first()
-    out = {}
-    for i, c in enumerate(cols):
-        q = row[f"q{i}"] or [None, None, None]
-        out[c] = Summary(int(row[f"n{i}"]), row[f"mean{i}"], row[f"std{i}"], row[f"mn{i}"], q[0], q[1], q[2],
-                         row[f"mx{i}"])
-    return out
+    """:func:`summarize_counts` of double columns that have not been counted yet; one scan for all."""
+    return summarize_counts(count_columns(values, cols), cols)
 
 
 def histogram_range(mn: float, mx: float) -> tuple[float, float]:
@@ -105,9 +89,11 @@ def bin_index(x: Column, lo: float, hi: float, bins: int) -> Column:
 
 
 def histogram(values: DataFrame, col: str, bins: int, mn: float | None, mx: float | None,
-              count_name: str = "count") -> DataFrame:
+              count_name: str = "count", weight: str | None = None) -> DataFrame:
     """Equal-width histogram of a double column, empty bins included; no rows when there are no values.
 
+    ``weight`` names the column that says how often each row's value occurs; without it every row is one value.
+
     ``mn`` and ``mx`` are the observed extremes (from `summarize`), passed in so the bin expression is made of
     literals and stays inside whole-stage code generation.
     """
@@ -119,7 +105,7 @@ def histogram(values: DataFrame, col: str, bins: int, mn: float | None, mx: floa
     lo, hi = histogram_range(float(mn), float(mx))
     counts = (values.where(F.col(col).isNotNull())
               .groupBy(bin_index(F.col(col), lo, hi, bins).alias("bin"))
-              .agg(F.count(F.lit(1)).alias("_n")))
+              .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("_n")))
     frame = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (frame.join(counts, "bin", "left")
             .select("bin",
@@ -128,8 +114,8 @@ def histogram(values: DataFrame, col: str, bins: int, mn: float | None, mx: floa
                     F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias(count_name)))
 
 
-def whisker_figures(values: DataFrame, col: str, q1: float | None, q3: float | None) -> DataFrame:
-    """One row: whisker_low, whisker_high and outliers, for known quartiles."""
+def whisker_figures(values: DataFrame, col: str, weight: str, q1: float | None, q3: float | None) -> DataFrame:
+    """One row: whisker_low, whisker_high and outliers, for known quartiles of values that occur ``weight`` times."""
     x = F.col(col)
     if q1 is None or q3 is None:
         return values.sparkSession.createDataFrame(
@@ -139,30 +125,25 @@ def whisker_figures(values: DataFrame, col: str, q1: float | None, q3: float | N
     return values.agg(
         F.min(F.when(x >= F.lit(low_fence), x)).alias("whisker_low"),
         F.max(F.when(x <= F.lit(high_fence), x)).alias("whisker_high"),
-        F.count_if((x < F.lit(low_fence)) | (x > F.lit(high_fence))).cast("long").alias("outliers"),
+        F.sum(F.when((x < F.lit(low_fence)) | (x > F.lit(high_fence)), F.col(weight)).otherwise(0)).alias("outliers"),
     )
 
 
 def grouped_box(values: DataFrame, group: str, col: str) -> DataFrame:
     """Per group: count, quartiles, whiskers and outlier count of a double column.
 
-    Quartiles are one grouped aggregate; the per-group fences are then joined back to the values. The fence table
-    has one row per group, so AQE turns the join into a broadcast at run time when it is small, and splits a hot
-    group across tasks when it is not.
+    Values are counted once; the per-group fences are then joined to the counts. The fence table has one row per
+    group, so AQE turns the join into a broadcast at run time when it is small, and splits a hot group when it is not.
     """
-    x = F.col(col)
-    v = values.where(F.col(group).isNotNull() & x.isNotNull())
-    quart = v.groupBy(group).agg(F.count(x).alias("count"), F.percentile(x, list(QUARTILES)).alias("_q"))
-    quart = quart.select(group, "count", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                         F.col("_q")[2].alias("q3"))
-    fences = quart.select(group, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hf"))
-    figures = (v.join(fences, group)
-               .groupBy(group)
-               .agg(F.min(F.when(x >= F.col("_lf"), x)).alias("whisker_low"),
-                    F.max(F.when(x <= F.col("_hf"), x)).alias("whisker_high"),
-                    F.count_if((x < F.col("_lf")) | (x > F.col("_hf"))).cast("long").alias("outliers")))
-    return quart.join(figures, group)
+    counted = count_values(values.where(F.col(group).isNotNull()), group, col)
+    quart = summaries(counted).select("group", "count", F.col("quantiles")[0].alias("q1"),
+                                      F.col("quantiles")[1].alias("median"), F.col("quantiles")[2].alias("q3"))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    x, low, high = F.col("x"), F.col("q1") - reach, F.col("q3") + reach
+    figures = (counted.join(quart, "group").groupBy("group", "count", "q1", "median", "q3")
+               .agg(F.min(F.when(x >= low, x)).alias("whisker_low"), F.max(F.when(x <= high, x)).alias("whisker_high"),
+                    F.sum(F.when((x < low) | (x > high), F.col("n")).otherwise(0)).alias("outliers")))
+    return figures.withColumnRenamed("group", group)
 
 
 def distribution_report(values: DataFrame, col: str, bins: int) -> DataFrame:
@@ -172,14 +153,15 @@ def distribution_report(values: DataFrame, col: str, bins: int) -> DataFrame:
     """
     spark = values.sparkSession
     v = values.select(F.col(col).cast("double").alias("x")).where(F.col("x").isNotNull() & ~F.isnan("x"))
-    s = summarize(v, "x")
+    counted = count_columns(v, ["x"])
+    s = summarize_counts(counted, ["x"])["x"]
     head = [(m, None, None, None, val) for m, val in s.measures()]
-    w = whisker_figures(v, "x", s.q25, s.q75)
+    w = whisker_figures(counted, "x", "n", s.q25, s.q75)
     whiskers = w.select(F.expr("stack(3, 'whisker_low', whisker_low, 'whisker_high', whisker_high, "
                                "'outliers', cast(outliers as double)) as (measure, value)"))
     whiskers = whiskers.select("measure", F.lit(None).cast("int").alias("bin"), F.lit(None).cast("double").alias("lo"),
                                F.lit(None).cast("double").alias("hi"), "value")
-    hist = histogram(v, "x", bins, s.min, s.max).select(
+    hist = histogram(counted, "x", bins, s.min, s.max, weight="n").select(
         F.lit("bin").alias("measure"), "bin", "lo", "hi", F.col("count").cast("double").alias("value"))
     return spark.createDataFrame(head, DISTRIBUTION_SCHEMA).unionByName(whiskers).unionByName(hist)
 
@@ -189,13 +171,14 @@ def summary_and_histograms(values: DataFrame, cols: list[str], hist_cols: list[s
     """Long report over several metrics: summary rows per metric and histograms for some of them."""
     spark = values.sparkSession
     v = values.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    stats = summarize_many(v, cols)
+    counted = count_columns(v, cols)
+    stats = summarize_counts(counted, cols)
     rows = [(c, m, None, None, None, val) for c in cols for m, val in stats[c].measures()]
     schema = T.StructType([T.StructField(name_col, T.StringType())] + DISTRIBUTION_SCHEMA.fields)
     out = spark.createDataFrame(rows, schema)
     for c in hist_cols:
         s = stats[c]
-        h = histogram(v, c, bins, s.min, s.max).select(
+        h = histogram(counted.where(F.col("group") == c), "x", bins, s.min, s.max, weight="n").select(
             F.lit(c).alias(name_col), F.lit("bin").alias("measure"), "bin", "lo", "hi",
             F.col("count").cast("double").alias("value"))
         out = out.unionByName(h)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstar.functions.dedupe import distinct_by
 from shopstar.functions.stats import (HISTOGRAM_SQL_TEMPLATE, distribution_report, distribution_sql, grouped_box,
-                                     histogram, summarize)
+                                     histogram)
 from shopstar.operators.warehouse import filter_top_groups
 from shopstar.session import materialize
 from shopstar.sources.tables import read_table
@@ -92,8 +92,8 @@ def margin_distribution(spark: SparkSession, data_dir: str, bins: int = 30) -> D
     margins = product_profit(spark, data_dir).select("profit_margin").where(
         F.col("profit_margin").isNotNull() & ~F.isnan("profit_margin"))
     margins = materialize(margins)
-    s = summarize(margins, "profit_margin")
-    return histogram(margins, "profit_margin", bins, s.min, s.max, count_name="products")
+    ends = margins.agg(F.min("profit_margin").alias("low"), F.max("profit_margin").alias("high")).first()
+    return histogram(margins, "profit_margin", bins, ends["low"], ends["high"], count_name="products")
 
 
 def price_distribution(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
