@@ -205,3 +205,40 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def check_rows_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
+
+
+def _cast_faults(value: Column, declared: str) -> tuple[Column, Column]:
+    """(not written like the type, written so but too large for it) of a text value, surrounding blanks aside."""
+    text = F.regexp_replace(value, r"^\s+|\s+$", "")
+    if declared == "boolean":
+        return ~F.lower(text).isin("true", "false"), F.lit(False)
+    if declared.startswith("timestamp"):
+        written = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+        return ~written | text.try_cast("timestamp_ntz").isNull(), F.lit(False)
+    fraction = r"(\.[0-9]+)?" if declared.startswith("decimal") else ""
+    written = text.rlike(f"^[+-]?[0-9]+{fraction}$")
+    return ~written, written & text.try_cast(declared).isNull()
+
+
+def check_value_casts(records: DataFrame, declared: dict[str, dict[str, str]]) -> DataFrame:
+    """Values of landed records that don't fit their declared types, counted before any cast turns them into nulls.
+
+    ``records`` has ``entity`` and ``record`` (column names to text); ``declared`` gives a type (bigint, decimal,
+    boolean or timestamp) for each column of each entity. One row per declared column, also without records:
+    ``checked`` non-empty values, ``not_castable`` ones that aren't written like the type, ``overflow`` numbers too large
+    for it (decimals after rounding to their scale). One aggregate over one scan.
+    """
+    columns = [(entity, name, kind) for entity, of in declared.items() for name, kind in of.items()]
+    counts = []
+    for i, (entity, name, kind) in enumerate(columns):
+        value = F.when(F.col("entity") == entity, F.col("record")[name])
+        present = value.isNotNull() & (value != "")
+        unwritten, overflow = _cast_faults(value, kind)
+        counts += [F.count_if(present).alias(f"checked{i}"), F.count_if(present & unwritten).alias(f"unwritten{i}"),
+                   F.count_if(present & overflow).alias(f"overflow{i}")]
+    rows = ", ".join(f"'{entity}', '{name}', checked{i}, unwritten{i}, overflow{i}"
+                     for i, (entity, name, _) in enumerate(columns))
+    found = records.agg(*counts).select(
+        F.expr(f"stack({len(columns)}, {rows}) AS (entity, column, checked, not_castable, overflow)"))
+    return found.select("entity", "column", F.lit("error").alias("severity"), "checked", "not_castable", "overflow",
+                        ((F.col("not_castable") == 0) & (F.col("overflow") == 0)).alias("passed"))

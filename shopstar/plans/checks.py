@@ -18,6 +18,7 @@ from shopstar import schemas
 from shopstar.functions.dedupe import distinct_by
 from shopstar.operators import quality as Q
 from shopstar.session import new_work_dir
+from shopstar.sources.landed import parse_records
 from shopstar.sources.tables import ENTITY_TABLES, read_table
 
 # Bounds the catalogue states for prices, quantities and amounts.
@@ -28,6 +29,15 @@ DATE_RANGES = [("transactions", "created_at"), ("customers", "created_at")]
 RANGE_START = dt.datetime(2023, 1, 1)
 RANGE_END = dt.datetime(2025, 12, 31)
 
+# Typed columns that landed files carry; all others are text.
+LANDED_TYPES = {
+    "customers": {"customer_id": "bigint", "created_at": "timestamp", "is_active": "boolean"},
+    "products": {"product_id": "bigint", "unit_price": "decimal(10,2)", "cost_price": "decimal(10,2)"},
+    "transactions": {"transaction_id": "bigint", "customer_id": "bigint", "total_amount": "decimal(12,2)",
+                     "created_at": "timestamp", "is_return": "boolean"},
+    "locations": {"location_id": "bigint"},
+}
+
 
 def _required(entity: str) -> list[str]:
     return [c.name for c in schemas.ENTITIES[entity] if c.required]
@@ -99,6 +109,12 @@ def check_row_count(spark: SparkSession, data_dir: str, expected: dict[str, int]
     return Q.union_all([Q.row_count_check(read_table(spark, data_dir, e), e, expected[e]) for e in ENTITY_TABLES])
 
 
+def check_value_casts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed values that aren't written like their declared type or are too large for it, per typed column."""
+    files = read_table(spark, data_dir, "landed_files").select("file_path", "file_name", "entity", "content")
+    return Q.check_value_casts(parse_records(files).where("ok"), LANDED_TYPES)
+
+
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for e in ENTITY_TABLES:

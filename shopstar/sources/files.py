@@ -85,12 +85,16 @@ def _read(spark: SparkSession, paths: str | list[str], fmt: str, options: dict)
     return df.withColumn("source_file", F.col("_metadata.file_path"))
 
 
+def literal_path(path: str) -> str:
+    """``path`` for readers that take some characters as patterns."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def _read_directory(spark: SparkSession, spec: FileSpec) -> list[DataFrame]:
     by_format: dict[str, list[str]] = {}
     for path, _ in _matching_files(spark, spec.path, spec.glob):
         if not os.path.basename(path).startswith(("_", ".")):
-            literal = re.sub(r"([\[\]{}*?\\])", r"\\\1", path)  # a reader takes these characters as patterns
-            by_format.setdefault(file_format(path, spec.format), []).append(literal)
+            by_format.setdefault(file_format(path, spec.format), []).append(literal_path(path))
     return [_read(spark, paths, fmt, {k: v for k, v in spec.options.items() if (k == "lines") == (fmt == "json")})
             for fmt, paths in by_format.items()]
 
@@ -139,18 +143,21 @@ def ingest_report(spark: SparkSession, spec: FileSpec, schema: T.StructType | st
     """
     if not _exists(spark, spec.path):
         return spark.createDataFrame([(spec.path, None, 0, 0, "missing")], REPORT_SCHEMA)
-    fmt = file_format(spec.glob if spec.format is None else "", spec.format)
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     with_corrupt = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    reader = spark.read.option("pathGlobFilter", spec.glob).schema(with_corrupt).option(
-        "columnNameOfCorruptRecord", CORRUPT)
-    if fmt == "json":
-        df = reader.option("mode", "PERMISSIVE").json(spec.path)
-    else:
-        df = reader.options(**_csv_options(spec.options)).csv(spec.path)
-    df.withColumn("source_file", F.col("_metadata.file_path")).write.mode("errorifexists").parquet(
-        f"{out_dir}/records")
+    reader = spark.read.schema(with_corrupt).option("columnNameOfCorruptRecord", CORRUPT).option("mode", "PERMISSIVE")
+    by_format: dict[str, list[str]] = {}
+    for path, _ in _matching_files(spark, spec.path, spec.glob):
+        by_format.setdefault(file_format(path, spec.format), []).append(literal_path(path))
+    frames = [spark.createDataFrame([], with_corrupt).withColumn("source_file", F.lit(""))]
+    for fmt, paths in by_format.items():
+        if fmt == "parquet":
+            frame = spark.read.schema(schema).parquet(*paths).withColumn(CORRUPT, F.lit(None).cast("string"))
+        else:
+            frame = reader.json(paths) if fmt == "json" else reader.options(**_csv_options(spec.options)).csv(paths)
+        frames.append(frame.withColumn("source_file", F.col("_metadata.file_path")))
+    reduce(DataFrame.unionByName, frames).write.mode("errorifexists").parquet(f"{out_dir}/records")
     records = spark.read.parquet(f"{out_dir}/records")
     counts = records.groupBy("source_file").agg(F.count_if(F.col(CORRUPT).isNull()).alias("rows"),
                                                 F.count_if(F.col(CORRUPT).isNotNull()).alias("errors"))
