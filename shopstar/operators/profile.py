@@ -8,6 +8,8 @@ the next pass.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -105,12 +107,14 @@ def null_counts(df: DataFrame, table: str) -> DataFrame:
 def cardinality_profile(df: DataFrame, small: int = 20, listed: int = 10) -> DataFrame:
     """Distinct counts for text columns and columns under ``small`` values; sorted values under ``listed``.
 
-    Pass one counts distinct values of every column in one aggregate. Pass two gathers the values of only the
+    Pass one counts every column's values by themselves, so no row is multiplied by the number of columns. Pass two gathers the values of only the
     columns already known to have fewer than ``listed`` of them, so no unbounded set is ever collected.
     """
     spark = df.sparkSession
     fields = df.schema.fields
-    distinct = df.agg(*[F.count_distinct(F.col(f"`{f.name}`")).alias(f.name) for f in fields]).first()
+    counts = [df.select(F.col(f"`{f.name}`").alias("value")).where("value IS NOT NULL").distinct()
+              .agg(F.lit(f.name).alias("name"), F.count(F.lit(1)).alias("n")) for f in fields]
+    distinct = {r["name"]: r["n"] for r in reduce(DataFrame.unionAll, counts).collect()}
     chosen = [f for f in fields if isinstance(f.dataType, T.StringType) or distinct[f.name] < small]
     tiny = [f.name for f in chosen if distinct[f.name] < listed]
     values = {}

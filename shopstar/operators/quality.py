@@ -57,9 +57,27 @@ def not_null_rules(entity: str, cols: list[str]) -> list[CountRule]:
     return [CountRule(entity, "not_null", c, "error", F.count_if(F.col(c).isNull())) for c in cols]
 
 
-def unique_rules(entity: str, cols: list[str]) -> list[CountRule]:
-    """Surplus rows per key: non-null rows minus distinct non-null values, compared exactly."""
-    return [CountRule(entity, "unique", c, "error", F.count(F.col(c)) - F.count_distinct(F.col(c))) for c in cols]
+def unique_checks(df: DataFrame, entity: str, cols: list[str]) -> DataFrame:
+    """Surplus rows per key column, one check row each: non-null rows minus distinct non-null values, compared exactly.
+
+    Every key is counted by itself from its own column. One aggregate with several distinct counts would send each row
+    through the shuffle once per key; here a value is counted before it moves.
+    """
+    rows = []
+    for c in cols:
+        counts = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        surplus = F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long")
+        rows.append(counts.agg(surplus.alias("violations")).select(
+            F.lit(entity).alias("entity"), F.lit("unique").alias("check"), F.lit(c).alias("column"), F.lit("error").alias("severity"),
+            "violations", (F.col("violations") == 0).alias("passed")))
+    return union_all(rows)
+
+
+def dates_exist_check(df: DataFrame, entity: str, col: str, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """Rows whose yyyyMMdd number is null or no day from ``first_day`` to ``last_day``, as one check row."""
+    day = F.expr(f"try_to_timestamp(CAST(`{col}` AS STRING), 'yyyyMMdd')").cast("date")
+    known = F.coalesce((F.length(F.col(col).cast("string")) == 8) & day.between(F.lit(first_day), F.lit(last_day)), F.lit(False))
+    return run_count_rules(df, [CountRule(entity, "date_exists", col, "error", F.count_if(~known))]).select(*CHECK_COLUMNS)
 
 
 def non_negative_rules(entity: str, cols: list[str]) -> list[CountRule]:

@@ -78,23 +78,30 @@ def conform_to_schema(df: DataFrame, columns: Sequence[schemas.Column]) -> DataF
     return df.select(*out)
 
 
-def apply_defaults(df: DataFrame, fill_nulls: bool = False) -> DataFrame:
-    """Declared defaults: ``is_active`` true, ``is_return`` false, money adjustments and reserved stock 0.
+def apply_defaults(df: DataFrame, entity: str, fill_nulls: bool = False) -> DataFrame:
+    """Columns of ``entity`` that have a declared default: absent ones are added with it.
 
-    Absent columns are added with their default; filling nulls in present columns is opt-in.
+    With ``fill_nulls`` nulls in present ones become the default too. Columns of other tables are never added.
     """
-    defaults = {"is_active": F.lit(True), "is_return": F.lit(False), "discount_amount": F.lit(0).cast("decimal(12,2)"),
-                "tax_amount": F.lit(0).cast("decimal(12,2)"), "shipping_amount": F.lit(0).cast("decimal(12,2)"),
-                "quantity_reserved": F.lit(0)}
     out = {}
-    for name, value in defaults.items():
-        if name not in df.columns:
-            out[name] = value
-        elif fill_nulls:
-            out[name] = F.coalesce(F.col(name), value.cast(df.schema[name].dataType))
+    for column in schemas.ENTITIES[entity]:
+        if column.name in schemas.DEFAULTS:
+            value = F.lit(schemas.DEFAULTS[column.name]).cast(schemas.spark_type(column))
+            if column.name not in df.columns:
+                out[column.name] = value
+            elif fill_nulls:
+                out[column.name] = F.coalesce(F.col(column.name), value)
     return df.withColumns(out) if out else df
 
 
+def uncastable(df: DataFrame, columns: Sequence[schemas.Column]) -> DataFrame:
+    """``column, values``: how many non-null values :func:`conform_to_schema` would turn into nulls, where there are any."""
+    present = [c for c in columns if c.name in df.columns]
+    lost = [F.count_if(F.col(c.name).isNotNull() & F.col(c.name).try_cast(schemas.spark_type(c)).isNull()).alias(c.name) for c in present]
+    names = ", ".join(f"'{c.name}', `{c.name}`" for c in present)
+    return df.agg(*lost).select(F.expr(f"stack({len(present)}, {names}) AS (column, values)")).where("values > 0")
+
+
 def stage_customers(customers: DataFrame) -> DataFrame:
     return customers.select("customer_key", "first_name", "last_name", "email", "phone",
                             F.col("created_at").alias("create_date"), F.col("updated_at").alias("update_date"))

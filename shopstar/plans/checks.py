@@ -29,6 +29,9 @@ DATE_RANGES = [("transactions", "created_at"), ("customers", "created_at")]
 RANGE_START = dt.datetime(2023, 1, 1)
 RANGE_END = dt.datetime(2025, 12, 31)
 
+# Days of the warehouse's date dimension.
+FIRST_DAY, LAST_DAY = dt.date(2023, 1, 1), dt.date(2025, 12, 31)
+
 # Typed columns that landed files carry; all others are text.
 LANDED_TYPES = {
     "customers": {"customer_id": "bigint", "created_at": "timestamp", "is_active": "boolean"},
@@ -58,8 +61,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = _count_check(spark, data_dir, {e: Q.unique_rules(e, schemas.UNIQUE_KEYS[e]) for e in ENTITY_TABLES})
-    return out.select(*Q.CHECK_COLUMNS)
+    return Q.union_all([Q.unique_checks(read_table(spark, data_dir, e), e, schemas.UNIQUE_KEYS[e]) for e in ENTITY_TABLES])
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +117,12 @@ def check_value_casts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.check_value_casts(parse_records(files).where("ok"), LANDED_TYPES)
 
 
+def check_dates_exist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose day the warehouse's calendar lacks."""
+    return Q.union_all([Q.dates_exist_check(read_table(spark, data_dir, e), e, "date_id", FIRST_DAY, LAST_DAY)
+                        for e in ("transactions", "stock_levels")])
+
+
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     for e in ENTITY_TABLES:
@@ -159,18 +167,19 @@ def _range_rules(entity: str) -> list:
 def all_check_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every check on every entity, in the common check-row shape.
 
-    All row-level rules of a table, ranges included, run as that table's one aggregate; foreign keys add one
+    All row-level rules of a table, ranges included, run as that table's one aggregate; unique keys add a count of
+    their own column each, foreign keys one
     pre-aggregated anti-join each; column and type checks read only schemas.
     """
     frames = []
     for e in ENTITY_TABLES:
         df = read_table(spark, data_dir, e)
-        rules = (Q.not_null_rules(e, _required(e)) + Q.unique_rules(e, schemas.UNIQUE_KEYS[e])
-                 + Q.non_negative_rules(e, schemas.MONEY_COLUMNS.get(e, [])))
+        rules = (Q.not_null_rules(e, _required(e)) + Q.non_negative_rules(e, schemas.MONEY_COLUMNS.get(e, [])))
         if e == "transaction_items":
             rules.append(Q.positive_quantity_rule())
         rules += _range_rules(e)
         frames.append(Q.run_count_rules(df, rules).select(*Q.CHECK_COLUMNS))
+        frames.append(Q.unique_checks(df, e, schemas.UNIQUE_KEYS[e]))
     frames.append(Q.as_check_rows(check_foreign_keys(spark, data_dir), "foreign_key"))
     columns = check_columns(spark, data_dir)
     frames.append(Q.as_check_rows(columns.where(F.col("status") != "ok"), "columns"))
@@ -217,6 +226,12 @@ CHECK_UNIQUE_SQL = _union(
     f"count({c}) - count(DISTINCT {c}) AS violations, count({c}) = count(DISTINCT {c}) AS passed FROM {e}"
     for e in ENTITY_TABLES for c in schemas.UNIQUE_KEYS[e])
 
+CHECK_DATES_EXIST_SQL = _union(
+    f"SELECT '{e}' AS entity, 'date_exists' AS \"check\", 'date_id' AS \"column\", 'error' AS severity, "
+    f"count(*) FILTER (WHERE d IS NULL) AS violations, count(*) FILTER (WHERE d IS NULL) = 0 AS passed FROM {e} LEFT JOIN "
+    f"(SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS d FROM range(DATE '2023-01-01', DATE '2026-01-01', INTERVAL 1 DAY) t(day)) "
+    f"ON d = date_id" for e in ("transactions", "stock_levels"))
+
 CHECK_NON_NEGATIVE_SQL = _union(
     f"SELECT '{e}' AS entity, 'non_negative' AS \"check\", '{c}' AS \"column\", 'warning' AS severity, "
     f"count(*) FILTER (WHERE {c} < 0) AS violations, count(*) FILTER (WHERE {c} < 0) = 0 AS passed FROM {e}"

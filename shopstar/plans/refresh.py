@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shopstar.functions.dedupe import distinct_by, latest_by
 from shopstar.operators import warehouse as W
 from shopstar.plans import staging
+from shopstar.plans.checks import FIRST_DAY, LAST_DAY
 from shopstar.plans.sales import date_dimension_frame
 from shopstar.session import new_work_dir
 from shopstar.sources.published import current_state, publish
@@ -22,7 +23,6 @@ from shopstar.sources.tables import read_table
 
 TABLES = ["dim_customer", "dim_product", "dim_location", "dim_date", "fact_transaction", "fact_transaction_item",
           "fact_inventory"]
-FIRST_DAY, LAST_DAY = dt.date(2023, 1, 1), dt.date(2025, 12, 31)
 
 
 def _keep(df: DataFrame, path: str) -> DataFrame:

@@ -51,8 +51,11 @@ def _resolved_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_transaction_items(spark: SparkSession, data_dir: str, rejects_path: str | None = None) -> DataFrame:
-    """Lines with resolved natural keys; the others are written to ``rejects_path``, by default a new work folder."""
-    resolved = _resolved_items(spark, data_dir)
+    """Lines with resolved natural keys; the others are written to ``rejects_path``, by default a new work folder.
+
+    The joined lines are written once, and both kinds are read from there.
+    """
+    resolved = _write_snapshot(_resolved_items(spark, data_dir), new_work_dir(spark, "resolved_items"))
     W.rejected_items(resolved).write.parquet(rejects_path or new_work_dir(spark, "rejected_items"))
     return W.stage_items(resolved)
 
@@ -127,7 +130,8 @@ def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], staging_dir:
             if "transactions" not in tables or "products" not in tables:
                 reports.append((entity, target, source_rows, 0, 0, "skipped"))
                 continue
-            resolved = W.resolve_items(tables[entity], tables["transactions"], tables["products"])
+            resolved = _write_snapshot(W.resolve_items(tables[entity], tables["transactions"], tables["products"]),
+                                       new_work_dir(spark, "resolved_items"))
             rejects = W.stamp_lineage(W.rejected_items(resolved), source, run_ts)
             rejected = replace_batch(rejects, f"{staging_dir}/_quarantine/{target}", batch).count()
             staged = W.stage_items(resolved)

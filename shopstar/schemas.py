@@ -67,6 +67,10 @@ ENTITIES: dict[str, list[Column]] = {
     ],
 }
 
+# Declared defaults, by column.
+DEFAULTS = {"is_active": True, "is_return": False, "discount_amount": 0, "tax_amount": 0, "shipping_amount": 0,
+            "quantity_reserved": 0}
+
 # Declared unique keys per entity (primary keys and unique constraints).
 UNIQUE_KEYS: dict[str, list[str]] = {
     "customers": ["customer_id", "customer_key", "email"],
