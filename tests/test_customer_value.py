@@ -1,4 +1,4 @@
-"""Identities, credited sales, lifetime value and elasticity, against SQL, plain Python and planted signals."""
+"""Identities, credited sales, recovered carts, lifetime value and elasticity, against plain Python and planted signals."""
 
 import datetime as dt
 import math
@@ -6,26 +6,14 @@ import random
 from decimal import Decimal
 
 import numpy as np
-import pytest
-from oracle import assert_same, duck
 from pyspark.sql import functions as F
 
 from shopstar.functions.components import components
-from shopstar.plans import attribution, identities, lifetime, pricing
+from shopstar.plans import attribution, identities, lifetime, pricing, reconcile, recovery
 from shopstar.plans.customers import purchases
 from shopstar.sources.tables import read_table
 
 
-@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
-@pytest.mark.parametrize("query, sql", [
-    (identities.customer_identities, identities.CUSTOMER_IDENTITIES_SQL),
-    (attribution.sales_attribution, attribution.SALES_ATTRIBUTION_SQL),
-    (pricing.price_elasticity, pricing.PRICE_ELASTICITY_SQL)])
-def test_reference_sql_agrees(spark, request, folder, query, sql):
-    data_dir = request.getfixturevalue(folder)
-    assert_same(query(spark, data_dir), duck(sql, data_dir), rel=1e-7)
-
-
 def test_a_chain_of_ten_thousand_ends_in_few_rounds(spark):
     order = list(range(10_000))
     random.Random(3).shuffle(order)
@@ -98,3 +86,41 @@ def test_elasticity_finds_a_planted_slope(spark):
     found = {r.product_id: r for r in pricing.price_elasticity_frame(rows).collect()}
     assert abs(found[1].elasticity + 2) < 0.02 and found[2].elasticity == 0 and found[3].elasticity is None and found[3].months == 7
     assert set(found) == {1, 2, 3}
+
+
+def _save(spark, folder, table, rows, schema):
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{table}.parquet")
+
+
+def test_a_cart_is_recovered_by_the_first_purchase_after_it(spark, tmp_path):
+    # Made-up carts and sales for the test: a return, a purchase at the very moment, one too late, and one for two carts.
+    at = lambda day, hour=0: dt.datetime(2024, 1, day, hour)
+    item = lambda *keys: [(key,) for key in keys]
+    _save(spark, tmp_path, "carts", [
+        ("a", "k", "abandoned", item("p", "q", "p", None), at(1), at(2)), ("b", "k", "abandoned", item("p"), at(3), None),
+        ("c", "k", "converted", item("p"), at(1), at(1)), ("d", "k", "abandoned", None, at(1), at(1)), ("a", "k", "abandoned", item("p", "q", "p", None), at(1), at(2))],
+        "cart_id string, customer_key string, status string, items array<struct<product_key string>>, created_at timestamp_ntz, last_activity timestamp_ntz")
+    _save(spark, tmp_path, "customers", [(1, "k"), (1, "k")], "customer_id long, customer_key string")
+    _save(spark, tmp_path, "products", [(1, "p"), (2, "q")], "product_id long, product_key string")
+    _save(spark, tmp_path, "transactions", [(1, 1, at(2), False), (2, 1, at(2, 5), True), (3, 1, at(4), None), (4, 1, at(5), False), (5, 1, dt.datetime(2024, 2, 1, 0, 1), False)],
+          "transaction_id long, customer_id long, created_at timestamp_ntz, is_return boolean")
+    _save(spark, tmp_path, "transaction_items", [(1, 1), (2, 1), (3, 1), (4, 1), (5, 2)], "transaction_id long, product_id long")
+    found = {r.cart_id: (r.products, r.recovered_products, r.recovered_at) for r in recovery.cart_recovery(spark, str(tmp_path)).collect()}
+    assert found == {"a": (2, 1, at(4)), "b": (1, 1, at(4)), "d": (0, 0, None)}
+
+
+def test_rows_and_documents_are_compared_by_their_latest(spark, tmp_path):
+    now, later = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    _save(spark, tmp_path, "products", [(i, key, Decimal("5.50"), now) for i, key in enumerate("abcd")],
+          "product_id long, product_key string, unit_price decimal(10,2), updated_at timestamp_ntz")
+    _save(spark, tmp_path, "customers", [(1, "x", "Ann", None, now), (1, "x", "Anna", None, later)],
+          "customer_id long, customer_key string, first_name string, last_name string, updated_at timestamp_ntz")
+    docs = [("1", now, '{"product_key": "a", "price": {"current": 5.5}}'), ("2", now, '{"product_key": "b", "price": {"current": "5.5"}}'),
+            ("3", now, '{"product_key": "c", "price": {"current": 5.5}}'), ("4", later, '{"product_key": "c"}'),
+            ("5", now, '{"product_key": "z"}'), ("6", now, '{"product_key": 7}'), ("7", now, "no json")]
+    _save(spark, tmp_path, "product_docs", docs, "doc_id string, exported_at timestamp_ntz, body string")
+    _save(spark, tmp_path, "customer_docs", [("1", now, '{"customer_key": "x", "first_name": "Ann", "last_name": 3}')],
+          "doc_id string, exported_at timestamp_ntz, body string")
+    assert {tuple(r) for r in reconcile.reconcile_stores(spark, str(tmp_path)).collect()} == {
+        ("products", "b", "unit_price"), ("products", "c", "unit_price"), ("products", "d", "no_document"), ("products", "z", "no_row"),
+        ("customers", "x", "first_name")}

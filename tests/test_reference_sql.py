@@ -10,7 +10,8 @@ import pytest
 from oracle import assert_same, duck
 
 MODULES = ["shopstar.plans." + m for m in ("customers", "products", "sales", "profiling", "checks", "documents",
-                                           "ledger", "inventory", "staging", "browsing", "baskets")]
+                                           "ledger", "inventory", "staging", "browsing", "baskets", "identities", "attribution",
+                                           "pricing", "cohorts", "recovery", "reconcile", "refresh")]
 MODULES.append("shopstar.streaming.summaries")
 
 

@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from oracle import assert_same, duck
 
 from shopstar.plans import refresh
 from shopstar.sources.published import current_state, publish, read_published
@@ -14,12 +13,6 @@ ENTITIES = ["customers", "products", "locations", "transactions", "transaction_i
 DAY = dt.datetime(2024, 5, 1, 12)
 
 
-@pytest.mark.parametrize("folder", ["sf_mid", "odd_dir"])
-def test_first_load_holds_and_rejects_what_sql_says(spark, request, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_same(refresh.refresh_warehouse(spark, data_dir), duck(refresh.REFRESH_WAREHOUSE_SQL, data_dir))
-
-
 @pytest.fixture
 def shop(spark, sf_small):
     """A made-up shop whose rows break one rule each."""
