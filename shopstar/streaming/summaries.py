@@ -21,9 +21,17 @@ HOURLY_SCHEMA = "window_start timestamp_ntz, transaction_count bigint, total_sal
 CARTS_SCHEMA = "day date, status string, carts bigint, units bigint, cart_value double"
 
 
-def table_stream(spark: SparkSession, directory: str, schema, glob: str) -> DataFrame:
-    """New Parquet files matching ``glob`` in ``directory``, read as a stream with a fixed schema."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", glob).parquet(directory)
+#: File bytes of one micro-batch, so that a backlog is worked off in parts.
+BATCH_BYTES = 64 << 30
+
+
+def table_stream(spark: SparkSession, directory: str, schema, glob: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """New Parquet files matching ``glob`` in ``directory``, read as a stream with a fixed schema.
+
+    A micro-batch takes files up to ``batch_bytes``, and one file at least.
+    """
+    return (spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxBytesPerTrigger", batch_bytes)
+            .parquet(directory))
 
 
 def session_summary(events: DataFrame) -> DataFrame:

@@ -31,3 +31,14 @@ def test_restart_neither_loses_nor_double_counts(spark, sf_mid, tmp_path, table,
     assert_same(second, duck(sql, sf_mid))
     third = fn(spark, str(feed), out_dir=out, glob="*.parquet")
     assert_same(third, duck(sql, sf_mid))
+
+
+def test_a_backlog_is_worked_off_in_parts(spark, tmp_path):
+    from shopstar.streaming import sink, summaries
+    spark.range(90).repartition(3).write.parquet(str(tmp_path / "in"))
+    rows = summaries.table_stream(spark, str(tmp_path / "in"), "id long", "*.parquet", batch_bytes=1)
+    counts = rows.selectExpr("id % 2 AS kind").groupBy("kind").count()
+    sink.run_until_caught_up(counts, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(str(tmp_path / "out")).select(sink.BATCH_COLUMN).distinct().count() == 3
+    table = sink.current_table(spark, str(tmp_path / "out"), ["kind"], "kind long, count long")
+    assert {tuple(r) for r in table.collect()} == {(0, 45), (1, 45)}
