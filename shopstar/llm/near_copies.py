@@ -2,9 +2,8 @@
 
 Equal texts are one text from the start. Each distinct text gets improved consistent weighted samples of its TF-IDF
 shingles; texts that agree in a whole band of samples become candidates, and the exact weighted Jaccard similarity
-decides. Within a band texts are compared with a few leaders instead of all with all: whoever is like a leader is
-settled, and the others provide the next leaders. Linked texts form classes. Settled texts of a band that are still in
-different classes are compared at last, so that no link between two classes is missed.
+decides. Linked texts form classes. Candidates meet in blocks of bounded size, and only texts that are not yet in one
+class are compared, so that a large group of copies costs little and no link between two classes is missed.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.llm.common import start, stash
@@ -27,6 +26,8 @@ SHARE = 0.001
 #: Weight of a shingle that every document has; rare ones weigh 1. The range is narrow on purpose: the shingles of a
 #: large group of near-copies are frequent because of the group, and must still outweigh its members' differences.
 COMMON_WEIGHT = 0.9
+#: Texts of a band, and their shingles, that meet in one block; texts that all blocks of a larger band share.
+TOGETHER, SHINGLES_TOGETHER, SHARED = 1024, 1 << 22, 16
 
 _WEIGHT_BITS = np.uint64(24)
 _SLOTS = 22  # bits of the table of samples
@@ -167,141 +168,126 @@ class _Pack:
                     names=["node", "packed"])
 
 
-def _unpack(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number of the list, the list and shingle as one ascending key, and weight of each packed shingle."""
-    ends = lists.offsets.to_numpy()
-    packed = lists.values.to_numpy()[ends[0]:ends[-1]].view(np.uint64)
-    row = np.repeat(np.arange(len(lists)), np.diff(ends))
-    weight = (packed & np.uint64((1 << int(_WEIGHT_BITS)) - 1)).astype(np.float64)
-    return row, (row.astype(np.uint64) << np.uint64(40)) | (packed >> _WEIGHT_BITS), weight
+class _Link:
+    """Arrow map from texts in order of their ``block`` to links between texts of one block.
 
-
-class _Compare:
-    """Arrow map from pairs of packed texts to those whose weighted Jaccard similarity is high enough."""
+    Each text with ``asks`` leads once and is compared with those that are not yet in its class. So a block of copies
+    costs little more than one comparison a text, whoever leads first.
+    """
 
     def __init__(self, threshold: float):
         self.threshold = threshold
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                row, key, weight = _unpack(part.column("packed"))
-                lead_row, lead_key, lead_weight = _unpack(part.column("lead_packed"))
-                place = np.searchsorted(lead_key, key)
-                hit = np.flatnonzero(np.append(lead_key, np.uint64(2**64 - 1))[place] == key)
-                n = part.num_rows
-                shared = np.bincount(row[hit], np.minimum(weight[hit], lead_weight[place[hit]]), n)
-                union = np.bincount(row, weight, n) + np.bincount(lead_row, lead_weight, n) - shared
-                similarity = shared / np.maximum(union, 1)
-                kept = pa.array(np.flatnonzero(similarity >= self.threshold))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(c).take(kept) for c in ("node", "lead")] + [pa.array(similarity).take(kept)],
-                    names=["node", "lead", "similarity"])
-
-
-def _with_bounds(members: DataFrame, involved: DataFrame) -> DataFrame:
-    """Members of the bands that have open texts, with the weight of each text (``whole``) and of its shingles that
-    another one of these texts has too (``shared``)."""
-    rest = members.join(members.where("open").select("key").distinct(), "key", "left_semi").drop("whole", "shared")
-    spread = involved.join(rest.select("node").distinct(), "node", "left_semi").select(
-        "node", F.explode("packed").alias("packed")).select(
-        "node", F.shiftright("packed", int(_WEIGHT_BITS)).alias("shingle"),
-        F.col("packed").bitwiseAND((1 << int(_WEIGHT_BITS)) - 1).alias("weight"))
-    own = (spread.groupBy("shingle").agg(F.count("*").alias("texts"), F.first("node").alias("node"),
-                                         F.first("weight").alias("weight"))
-           .where("texts = 1").groupBy("node").agg(F.sum("weight").alias("own")))
-    whole = spread.groupBy("node").agg(F.sum("weight").alias("whole"))
-    bounds = whole.join(own, "node", "left").select(
-        "node", "whole", (F.col("whole") - F.coalesce("own", F.lit(0))).alias("shared"))
-    return rest.join(bounds, "node")
-
-
-def _across_classes(members: DataFrame, roots: DataFrame, reach: float) -> DataFrame:
-    """``node, lead``: pairs of texts that share a band, led neither, and are in different classes.
-
-    Classes are paired first, so that a large class costs nothing by itself. Pairs that cannot share enough weight are
-    left out; so are texts that cannot with any other, as the other's whole weight is no less than what they share.
-    """
-    rest = stash(members.where(~F.col("has_led") & (F.col("shared") * (reach - 1) >= F.col("whole")))
-                 .join(roots, "node", "left").select("key", F.coalesce("root", "node").alias("root"), "node", "whole",
-                                                     "shared"), "bands")
-    mixed = rest.groupBy("key").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b").select("key")
-    groups = rest.join(mixed, "key", "left_semi").select("key", "root").distinct()
-    met = groups.join(groups.withColumnRenamed("root", "lead_root"), "key").where("root < lead_root")
-    leads = rest.select("key", F.col("root").alias("lead_root"), F.col("node").alias("lead"),
-                        F.col("whole").alias("lead_whole"), F.col("shared").alias("lead_shared"))
-    return _within_reach(rest.join(met, ["key", "root"]).join(leads, ["key", "lead_root"]), reach)
-
-
-def _within_reach(pairs: DataFrame, reach: float) -> DataFrame:
-    """The distinct pairs whose weights allow a link, each with its greater node first."""
-    return pairs.where(F.least("shared", "lead_shared") * reach >= F.col("whole") + F.col("lead_whole")).select(
-        F.greatest("node", "lead").alias("node"), F.least("node", "lead").alias("lead")).distinct()
-
-
-def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Links (``node, lead, similarity``) that connect the near-copies among distinct texts, and their components.
-
-    The first leader of a band is the text that meets most others, such as the original of edited copies. Before
-    further ones lead, each text's shingles that no other candidate has are weighed: two texts can share no more than
-    the rest, which rules out most pairs of heavily edited copies unread, and never a link.
+            blocks = batch.column("block").to_numpy()
+            cuts = [0, *(np.flatnonzero(blocks[1:] != blocks[:-1]) + 1).tolist(), len(blocks)]
+            links = []
+            for at, until in zip(cuts, cuts[1:]):
+                if held and until > at and held[-1].column("block")[0].as_py() != blocks[at]:
+                    links += self._links(held)
+                    held = []
+                if until > at:
+                    held.append(batch.slice(at, until - at))
+            yield self._batch(links)
+        yield self._batch(self._links(held) if held else [])
+
+    @staticmethod
+    def _batch(links: list[np.ndarray]) -> pa.RecordBatch:
+        pairs = np.concatenate([np.zeros((0, 2), np.int64), *links])
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["node", "lead"])
+
+    def _links(self, held: list[pa.RecordBatch]) -> list[np.ndarray]:
+        block = pa.Table.from_batches(held).combine_chunks()
+        node, asks = block.column("node").to_numpy(), block.column("asks").to_numpy()
+        class_of = block.column("root").to_numpy().copy()
+        lists = block.column("packed").chunk(0)
+        ends = lists.offsets.to_numpy().astype(np.int64)
+        packed = lists.values.to_numpy()[ends[0]:ends[-1]].view(np.uint64)
+        ends = ends - ends[0]
+        shingle = packed >> _WEIGHT_BITS
+        weight = (packed & np.uint64((1 << int(_WEIGHT_BITS)) - 1)).astype(np.float64)
+        sizes = np.diff(ends)
+        whole = np.bincount(np.repeat(np.arange(len(node)), sizes), weight, len(node))
+        waiting, links = np.ones(len(node), bool), []
+        for lead in np.flatnonzero(asks):
+            waiting[lead] = False
+            # Texts of too different a weight cannot be alike enough.
+            near = (whole >= self.threshold * whole[lead]) & (self.threshold * whole <= whole[lead])
+            others = np.flatnonzero(waiting & near & (class_of != class_of[lead]))
+            if not len(others):
+                continue
+            row = np.repeat(np.arange(len(others)), sizes[others])
+            at = np.arange(len(row)) + (ends[others] - (np.cumsum(sizes[others]) - sizes[others]))[row]
+            own, own_weight = shingle[ends[lead]:ends[lead + 1]], weight[ends[lead]:ends[lead + 1]]
+            place = np.minimum(np.searchsorted(own, shingle[at]), len(own) - 1)
+            hit = own[place] == shingle[at]
+            shared = np.bincount(row[hit], np.minimum(weight[at[hit]], own_weight[place[hit]]), len(others))
+            alike = others[shared >= self.threshold * (whole[lead] + whole[others] - shared)]
+            if len(alike):
+                links.append(np.column_stack([node[alike], np.full(len(alike), node[lead])]))
+                class_of[np.isin(class_of, class_of[alike])] = class_of[lead]
+        return links
+
+
+def _candidates(signed: DataFrame) -> DataFrame:
+    """``key, node``: the bands that several distinct texts share. Of bands with the same texts one is kept."""
+    bands = signed.select("node", F.posexplode("bands").alias("band", "found")).select(
+        "node", F.xxhash64("band", "found").alias("key"))
+    sets = bands.groupBy("key").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("a"),
+                                    F.bit_xor(F.xxhash64("node", F.lit(1))).alias("b")).where("size > 1")
+    kept = sets.groupBy("size", "a", "b").agg(F.min("key").alias("key")).select("key")
+    return stash(bands.join(kept, "key"), "bands")
+
+
+def _every(count) -> F.Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float) -> DataFrame:
+    """``node, root``: the classes of near-copies among distinct texts; texts without a near-copy are left out.
+
+    Texts of a band meet in blocks of bounded size. The blocks of a large band share a few texts, by which the parts
+    of one class find together. Whoever is not in a large band's main class then meets all of its blocks, so no two
+    texts of a band stay in different classes unless they were compared.
     """
-    bands = signed.select("node", F.posexplode("bands").alias("band", "key")).select(
-        "node", F.xxhash64("band", "key").alias("key"))
-    sizes = bands.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = stash(bands.join(sizes, "key"), "bands")
-    members = stash(crowded.join(crowded.groupBy("node").agg(F.sum("size").alias("met")), "node").select(
-        "key", "node", "size", "met", F.lit(True).alias("open"), F.lit(False).alias("has_led"), F.lit(0).alias("whole"),
-        F.lit(0).alias("shared")), "bands")
-    involved = stash(texts.join(members.select("node").distinct(), "node", "left_semi")
-                     .join(signed.select("node", F.col("doc_id").alias("owner")), "node")
-                     .where("doc_id <=> owner").select("node", "text").dropDuplicates(["node"])
-                     .mapInArrow(_Pack(weights), "node long, packed array<long>"), "candidates")
-    # Similarity s needs a common weight of s / (1 + s) of both texts' weights; the margin covers rounding.
-    reach = (1 + threshold) / threshold * (1 + 1e-6)
-    packed_leads = involved.select(F.col("node").alias("lead"), F.col("packed").alias("lead_packed"))
-
-    def compared(pairs: DataFrame) -> DataFrame:
-        return stash(pairs.join(involved, "node").join(packed_leads, "lead").mapInArrow(
-            _Compare(threshold), "node long, lead long, similarity double"), "links")
-
-    links, tested, leaders, led = None, None, 1, 0
-    while not members.where("open").isEmpty():
-        if led == 1:
-            members = stash(_with_bounds(members, involved), "bands")
-        # The number of leaders grows fast, so few steps are needed.
-        ranked = members.where("open").withColumn(
-            "place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "node")))
-        leads = stash(ranked.where(F.col("place") <= leaders).select(
-            "key", F.col("node").alias("lead"), F.col("whole").alias("lead_whole"),
-            F.col("shared").alias("lead_shared")), "leaders")
-        pairs = _within_reach(members.join(leads, "key").where("node <> lead"), reach)
-        if tested is not None:
-            pairs = pairs.join(tested, ["node", "lead"], "left_anti")
-        pairs = stash(pairs, "pairs")
-        found = compared(pairs)
-        links = found if links is None else links.unionByName(found)
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        led += leaders
-        linked = links.select("node", "lead").union(links.select("lead", "node"))
-        settled = (leads.select("key", F.col("lead").alias("node"), F.lit(True).alias("leads")).union(
-            leads.join(linked, "lead").select("key", "node", F.lit(False)))
-            .groupBy("key", "node").agg(F.max("leads").alias("leads")))
-        # A band is finished once all of its texts but one have led.
-        members = stash(members.join(settled, ["key", "node"], "left").withColumn(
-            "open", F.col("open") & F.col("leads").isNull() & (F.col("size") > led + 1)).withColumn(
-            "has_led", F.col("has_led") | F.coalesce("leads", F.lit(False))).drop("leads"), "bands")
-        leaders *= 8
-    if links is None:
-        links = texts.sparkSession.createDataFrame([], "node long, lead long, similarity double")
+    members = _candidates(signed)
+    wanted = stash(members.select("node").distinct().join(signed.select("node", F.col("doc_id").alias("owner")), "node"),
+                   "wanted")
+    packed = stash(texts.join(wanted, "node").where("doc_id <=> owner").select("node", "text")
+                   .mapInArrow(_Pack(weights), "node long, packed array<long>").dropDuplicates(["node"]), "candidates")
+    sized = members.join(packed.select("node", F.size("packed").alias("n")), "node")
+    bands = sized.groupBy("key").agg(F.count("*").alias("size"), F.greatest(
+        F.ceil(F.count("*") / TOGETHER), F.ceil(F.sum("n") / SHINGLES_TOGETHER)).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("node", "key"), "parts").cast("int")
+    shared = F.pmod(F.xxhash64("node"), "size") < SHARED
+    placed = stash(members.join(bands, "key").withColumn("part", own).withColumn("shared", shared), "bands")
+
+    def linked(rows: DataFrame) -> DataFrame:
+        """Links within the blocks of ``rows`` (``block, node, root, asks``)."""
+        found = rows.join(packed, "node").repartition("block").sortWithinPartitions("block")
+        return stash(found.mapInArrow(_Link(threshold), "node long, lead long"), "links")
+
+    links = linked(placed.select(
+        "key", "node", F.explode(F.when(F.col("shared"), _every("parts")).otherwise(F.array("part"))).alias("part"))
+        .select(F.xxhash64("key", "part").alias("block"), "node", F.col("node").alias("root"), F.lit(True).alias("asks")))
     roots = components(links)
-    if led > 1:  # after a single step, each band's texts are like its only leader
-        found = compared(_across_classes(members, roots, reach).join(tested, ["node", "lead"], "left_anti"))
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            roots = components(links)
-    return links, roots
+    large = stash(placed.where("parts > 1").join(roots, "node", "left").select(
+        "key", "node", "part", "parts", F.coalesce("root", "node").alias("root")), "bands")
+    main = large.groupBy("key", "root").count().groupBy("key").agg(F.max_by("root", "count").alias("main"))
+    apart = stash(large.join(main, "key").where("root <> main").drop("main"), "apart")
+    if apart.isEmpty():
+        return roots
+    groups = apart.groupBy("key").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("groups"))
+    asking = apart.join(groups, "key").select(
+        "key", "node", "root", F.pmod(F.xxhash64("node"), "groups").cast("int").alias("group"),
+        F.explode(_every("parts")).alias("part"), F.lit(True).alias("asks"))
+    asked = large.join(groups, "key").select("key", "node", "root", F.explode(_every("groups")).alias("group"), "part",
+                                             F.lit(False).alias("asks"))
+    more = linked(asking.unionByName(asked).select(F.xxhash64("key", "part", "group").alias("block"), "node", "root",
+                                                   "asks"))
+    return roots if more.isEmpty() else components(links.unionByName(more))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -331,7 +317,7 @@ def _text_key(text) -> F.Column:
 
 
 def _classified(docs: DataFrame, threshold: float) -> DataFrame:
-    """``doc_id, node, root, class_id, n_links`` for every row of ``docs``; ``root`` names the class, never null."""
+    """``doc_id, node, root, class_id`` for every row of ``docs``; ``root`` names the class, never null."""
     spark = docs.sparkSession
     start(spark)
     texts = docs.select(_text_key(F.col("text")).alias("node"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -340,24 +326,24 @@ def _classified(docs: DataFrame, threshold: float) -> DataFrame:
     signed = stash(rows.groupBy("node").agg(F.min_by("bands", "doc_id").alias("found"), F.first("bands").alias("any"),
                                             F.min("doc_id").alias("doc_id"))
                    .select("node", "doc_id", F.coalesce("found", "any").alias("bands")), "signatures")
-    links, roots = similar_pairs(texts, signed, weights, threshold)
-    n_links = links.select("node").unionAll(links.select("lead")).groupBy("node").count()
-    known = (signed.select("node", "doc_id").join(roots, "node", "left").join(n_links, "node", "left")
-             .select("node", "doc_id", F.coalesce("root", "node").alias("root"),
-                     F.coalesce("count", F.lit(0)).alias("n_links")))
-    named = stash(known.withColumn("class_id", F.min("doc_id").over(Window.partitionBy("root"))), "classes")
-    return rows.select("node", "doc_id").join(named.select("node", "root", "class_id", "n_links"), "node")
+    roots = similar_pairs(texts, signed, weights, threshold)
+    linked = stash(roots.join(signed.select("node", "doc_id"), "node"), "classes")
+    least = linked.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    named = linked.join(least, "root").select("node", "root", "class_id", F.lit(True).alias("linked"))
+    found = signed.select("node", F.col("doc_id").alias("least")).join(named, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"),
+        F.when(F.col("linked"), F.col("class_id")).otherwise(F.col("least")).alias("class_id"))
+    return rows.select("node", "doc_id").join(found, "node")
 
 
 def near_copy_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``doc_id, class_id, n_links, text_key`` for every row of ``docs``.
+    """``doc_id, class_id, text_key`` for every row of ``docs``.
 
     ``class_id`` is the least ``doc_id`` of the class. Equal texts share a class whatever their length; a null text is
-    empty. ``n_links`` counts the different texts found to be like this one. Texts without words are like equal ones
-    only. Rows with null ids belong to the class of their text, and a class of null ids only has a null ``class_id``.
+    empty. Texts without words are like equal ones only. Rows with null ids belong to the class of their text, and a class of null ids only has a null ``class_id``.
     Only ``doc_id`` and ``text`` are read. An empty table gives an empty result.
     """
-    return _classified(docs, threshold).select("doc_id", "class_id", "n_links", F.col("node").alias("text_key"))
+    return _classified(docs, threshold).select("doc_id", "class_id", F.col("node").alias("text_key"))
 
 
 def one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:

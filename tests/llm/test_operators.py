@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -64,11 +65,13 @@ def test_edited_copies_gather_around_their_original(spark):
     found = near_copies.near_copy_classes(table(spark, rows)).collect()
     assert {r["doc_id"]: r["class_id"] for r in found} == {
         i: 2 if i == 500 else 0 if i == 0 or i % 2 else i for i, _ in rows}
-    assert len(found) == 123 and all((r["n_links"] > 0) == (r["class_id"] == 0) for r in found)
+    assert len(found) == 123
 
 
-def test_a_chain_of_edits_joins_two_groups(spark):
-    """Two texts with many light edits each are alike only by way of two edits in between, which never lead."""
+@pytest.mark.parametrize("together", [1024, 7])
+def test_a_chain_of_edits_joins_two_groups(spark, monkeypatch, together):
+    """Two texts with many light edits each are alike only by way of two edits in between, in whatever blocks they lie."""
+    monkeypatch.setattr(near_copies, "TOGETHER", together)
     words, chain, rng = prose(40, 300).split(), [], random.Random(5)
     for step in range(4):
         for at in range(20 * step, 20 * step + 20, 5) if step else ():
@@ -84,11 +87,39 @@ def test_a_chain_of_edits_joins_two_groups(spark):
     frame = spark.createDataFrame(rows, "node long, doc_id long, text string")
     signed = frame.selectExpr("node", "doc_id", "array(1L) AS bands")  # all in one band, least node first
     weights = spark.sparkContext.broadcast(near_copies.common_shingles(frame))
-    links, roots = near_copies.similar_pairs(frame, signed, weights, 0.8)
-    assert links.where("node = 43 AND lead = 42").count() == 1
+    roots = near_copies.similar_pairs(frame, signed, weights, 0.8)
     assert {r["node"]: r["root"] for r in roots.collect()} == dict.fromkeys(range(44), 0)
 
 
+@pytest.mark.parametrize("together, shared", [(1024, 16), (40, 16), (40, 0)])
+def test_classes_equal_those_of_all_pairs(spark, monkeypatch, together, shared):
+    """Several hundred edited copies in one band: every pair above the threshold ends in one class, and no other."""
+    monkeypatch.setattr(near_copies, "TOGETHER", together)
+    monkeypatch.setattr(near_copies, "SHARED", shared)
+    rng, texts = random.Random(3), []
+    for i in range(300):
+        words = prose(60 + i % 4, 120).split()
+        for at in rng.sample(range(120), rng.choice([1, 2, 3, 4, 5])):
+            words[at] = f"edit{i}x{at}"
+        texts.append(" ".join(words))
+    frame = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "node long, doc_id long, text string")
+    weights = near_copies.common_shingles(frame)
+    grams = []
+    for text in texts:
+        _, shingle, count = near_copies.shingles(pa.array([text]))
+        grams.append(dict(zip(shingle.tolist(), weights.of(shingle, count).tolist())))
+    root = list(range(300))
+    for i in range(300):
+        for j in range(i):
+            common = sum(min(w, grams[j][s]) for s, w in grams[i].items() if s in grams[j])
+            if root[i] != root[j] and common >= 0.8 * (sum(grams[i].values()) + sum(grams[j].values()) - common):
+                root = [min(root[i], root[j]) if r in (root[i], root[j]) else r for r in root]
+    signed = frame.selectExpr("node", "doc_id", "array(1L) AS bands")
+    found = near_copies.similar_pairs(frame, signed, spark.sparkContext.broadcast(weights), 0.8).collect()
+    assert 4 < len(set(root)) < 290
+    assert {**dict(enumerate(range(300))), **{r["node"]: r["root"] for r in found}} == dict(enumerate(root))
+
+
 def test_one_row_of_each_class_stays_whatever_its_id(spark):
     """Null ids and different texts under one id are no copies; repeated rows and near-copies are."""
     a, b, c, d = (prose(i, 80) for i in range(20, 24))
