@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,22 @@ def stash(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(_nullable(df.schema)).parquet(path)
 
 
+class Lean:
+    """Arrow map that runs another one and returns freed memory to the system after each batch.
+
+    Workers are reused, and Arrow's pool would keep what one stage needed at most while the next one runs.
+    """
+
+    def __init__(self, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+        self.run = run
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in self.run(batches):
+            yield batch
+            del batch
+            pa.default_memory_pool().release_unused()
+
+
 def _nullable(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema])
 

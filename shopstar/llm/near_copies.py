@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.common import start, stash
+from shopstar.llm.common import Lean, start, stash
 from shopstar.llm.shingles import mix, shingles, steps
 from shopstar.sources.tables import read_table
 
@@ -30,7 +30,7 @@ COMMON_WEIGHT = 0.9
 TOGETHER, SHINGLES_TOGETHER, SHARED = 1024, 1 << 22, 16
 
 _WEIGHT_BITS = np.uint64(24)
-_SLOTS = 22  # bits of the table of samples
+_SLOTS = 20  # bits of the table of samples
 _STEPS = np.random.default_rng(11).integers(1, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 _table: list[np.ndarray] = []
 
@@ -107,7 +107,7 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def common_shingles(texts: DataFrame) -> Weights:
     """Weights from the document frequencies over all texts."""
-    counted = stash(texts.select("text").mapInArrow(_frequent, "shingle long, docs long, texts long"), "frequencies")
+    counted = stash(texts.select("text").mapInArrow(Lean(_frequent), "shingle long, docs long, texts long"), "frequencies")
     total = counted.agg(F.sum("texts")).first()[0] or 0
     common = (counted.where("docs > 0").groupBy("shingle").agg(F.sum("docs").alias("docs"))
               .where(F.col("docs") >= max(2, total * SHARE)).toArrow())  # bounded by SHARE
@@ -256,7 +256,7 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float
     wanted = stash(members.select("node").distinct().join(signed.select("node", F.col("doc_id").alias("owner")), "node"),
                    "wanted")
     packed = stash(texts.join(wanted, "node").where("doc_id <=> owner").select("node", "text")
-                   .mapInArrow(_Pack(weights), "node long, packed array<long>").dropDuplicates(["node"]), "candidates")
+                   .mapInArrow(Lean(_Pack(weights)), "node long, packed array<long>").dropDuplicates(["node"]), "candidates")
     sized = members.join(packed.select("node", F.size("packed").alias("n")), "node")
     bands = sized.groupBy("key").agg(F.count("*").alias("size"), F.greatest(
         F.ceil(F.count("*") / TOGETHER), F.ceil(F.sum("n") / SHINGLES_TOGETHER)).cast("int").alias("parts"))
@@ -267,7 +267,7 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float
     def linked(rows: DataFrame) -> DataFrame:
         """Links within the blocks of ``rows`` (``block, node, root, asks``)."""
         found = rows.join(packed, "node").repartition("block").sortWithinPartitions("block")
-        return stash(found.mapInArrow(_Link(threshold), "node long, lead long"), "links")
+        return stash(found.mapInArrow(Lean(_Link(threshold)), "node long, lead long"), "links")
 
     links = linked(placed.select(
         "key", "node", F.explode(F.when(F.col("shared"), _every("parts")).otherwise(F.array("part"))).alias("part"))
@@ -282,7 +282,7 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float
     groups = apart.groupBy("key").agg(F.ceil(F.count("*") / TOGETHER).cast("int").alias("groups"))
     asking = apart.join(groups, "key").select(
         "key", "node", "root", F.pmod(F.xxhash64("node"), "groups").cast("int").alias("group"),
-        F.explode(_every("parts")).alias("part"), F.lit(True).alias("asks"))
+        F.explode(F.array_except(_every("parts"), F.array("part"))).alias("part"), F.lit(True).alias("asks"))
     asked = large.join(groups, "key").select("key", "node", "root", F.explode(_every("groups")).alias("group"), "part",
                                              F.lit(False).alias("asks"))
     more = linked(asking.unionByName(asked).select(F.xxhash64("key", "part", "group").alias("block"), "node", "root",
@@ -322,7 +322,7 @@ def _classified(docs: DataFrame, threshold: float) -> DataFrame:
     start(spark)
     texts = docs.select(_text_key(F.col("text")).alias("node"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     weights = spark.sparkContext.broadcast(common_shingles(texts))
-    rows = stash(texts.mapInArrow(_Sign(weights), "node long, doc_id long, bands array<long>"), "signatures")
+    rows = stash(texts.mapInArrow(Lean(_Sign(weights)), "node long, doc_id long, bands array<long>"), "signatures")
     signed = stash(rows.groupBy("node").agg(F.min_by("bands", "doc_id").alias("found"), F.first("bands").alias("any"),
                                             F.min("doc_id").alias("doc_id"))
                    .select("node", "doc_id", F.coalesce("found", "any").alias("bands")), "signatures")

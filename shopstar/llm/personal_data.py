@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstar.llm.common import start, whole_texts
+from shopstar.llm.common import Lean, start, whole_texts
 from shopstar.llm.tagger import DIGIT, OWN_CLASS, Tagger, classes
 from shopstar.sources.tables import read_table
 
@@ -104,7 +104,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_tagger(docs: DataFrame) -> Tagger | None:
     """A tagger from at most ``TRAINING_WINDOWS`` windows of the corpus; ``None`` if no window has personal data."""
-    found = (whole_texts(docs).select("text").mapInArrow(_examples, "place long, seen binary, tags binary")
+    found = (whole_texts(docs).select("text").mapInArrow(Lean(_examples), "place long, seen binary, tags binary")
              .distinct().orderBy("place").limit(TRAINING_WINDOWS).toArrow())
     seen, tags = (np.frombuffer(b"".join(found.column(c).to_pylist()), np.uint8).reshape(-1, WINDOW)
                   for c in ("seen", "tags"))
@@ -198,7 +198,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     start(docs.sparkSession)
     tagger = docs.sparkSession.sparkContext.broadcast(train_tagger(docs))
-    return whole_texts(docs).mapInArrow(_Report(tagger), (
+    return whole_texts(docs).mapInArrow(Lean(_Report(tagger)), (
         "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string, n_added long"))
 
 
@@ -206,7 +206,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in brackets; null texts and other columns stay."""
     start(docs.sparkSession)
     tagger = docs.sparkSession.sparkContext.broadcast(train_tagger(docs))
-    return docs.mapInArrow(_Mask(tagger), docs.schema)
+    return docs.mapInArrow(Lean(_Mask(tagger)), docs.schema)
 
 
 class _Mask:

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shopstar.llm.best_fit import Finder, Placement, pack
-from shopstar.llm.common import number_within, start, whole_texts
-from shopstar.llm.tokens import encoder
+from shopstar.llm.common import Lean, number_within, start, whole_texts
+from shopstar.llm.tokens import encoder, forget_encoders
 from shopstar.sources.tables import read_table
 
 #: Pricing rounds of the linear program, and how fast a length's price falls as its supply is used.
@@ -124,6 +124,7 @@ class _Cut:
             columns = list(zip(*rows)) if rows else [[]] * (5 + self.with_ids)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=names[:len(columns)])
+        forget_encoders()
 
 
 def pack_sequences(docs: DataFrame, vocabulary_file: str, capacity: int = 2048, end_id: int = 0,
@@ -140,7 +141,7 @@ def pack_sequences(docs: DataFrame, vocabulary_file: str, capacity: int = 2048,
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
     schema = T.StructType([*PIECES.fields, IDS]) if with_ids else PIECES
-    pieces = whole_texts(docs).mapInArrow(_Cut(vocabulary, capacity, end_id, with_ids), schema)
+    pieces = whole_texts(docs).mapInArrow(Lean(_Cut(vocabulary, capacity, end_id, with_ids)), schema)
     numbered = number_within(pieces, "length", "number", "pieces")
     # At most one row per token length.
     counts = {r["length"]: r["n"] for r in

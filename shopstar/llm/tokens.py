@@ -34,6 +34,11 @@ def encoder(vocabulary: str) -> "WordEncoder":
     return _loaded[key]
 
 
+def forget_encoders() -> None:
+    """Frees the worker's encoders and the chunks that they remember, once a map over texts has ended."""
+    _loaded.clear()
+
+
 class WordEncoder:
     """Encodes texts; equal to ``Tokenizer.encode(text, add_special_tokens=False)``."""
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.llm.common import start, stash, text_slices, whole_texts
+from shopstar.llm.common import Lean, start, stash, text_slices, whole_texts
 from shopstar.sources.tables import read_table
 
 #: Characters that stand in for letters.
@@ -212,7 +212,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     start(spark)
     texts = whole_texts(docs)
     counts = np.zeros(28**3, np.int64)
-    for row in texts.select("text").mapInArrow(count_letters, "three int, n long").groupBy("three").sum("n").collect():
+    for row in texts.select("text").mapInArrow(Lean(count_letters), "three int, n long").groupBy("three").sum("n").collect():
         counts[row[0]] = row[1]
     model = spark.sparkContext.broadcast(counts)
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
@@ -222,10 +222,10 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     toxic, clean = training.where("toxic = 1"), training.where("toxic = 0")
     prior = toxic.count() / max(1, training.count())
     count = "feature string, n long"
-    often = {r["feature"]: r["n"] for r in toxic.select("text").mapInArrow(_CountFeatures(model), count)
+    often = {r["feature"]: r["n"] for r in toxic.select("text").mapInArrow(Lean(_CountFeatures(model)), count)
              .groupBy("feature").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_TOXIC).collect()}
     among = spark.sparkContext.broadcast(frozenset(often))
-    other = {r["feature"]: r["n"] for r in clean.select("text").mapInArrow(_CountFeatures(model, among), count)
+    other = {r["feature"]: r["n"] for r in clean.select("text").mapInArrow(Lean(_CountFeatures(model, among)), count)
              .groupBy("feature").agg(F.sum("n").alias("n")).collect()}
     weights = {f: (n + PRIOR_ROWS * prior) / (n + CLEAN_COST * other.get(f, 0) + PRIOR_ROWS) for f, n in often.items()}
     telling = spark.sparkContext.broadcast({f: w for f, w in weights.items() if w > prior / 4})
@@ -238,7 +238,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     A null text is empty and gets the lowest score, as every text without telling words does. Repeated rows are scored
     each. Only ``doc_id`` and ``text`` of ``docs`` are read. An empty table gives an empty result.
     """
-    scored = whole_texts(docs).mapInArrow(_Score(fit(docs, labels)), "doc_id long, score double")
+    scored = whole_texts(docs).mapInArrow(Lean(_Score(fit(docs, labels))), "doc_id long, score double")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
@@ -257,7 +257,7 @@ class _KeepClean:
 
 def clean_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that score below ``TOXIC``, with all their columns; null texts count as empty."""
-    return docs.mapInArrow(_KeepClean(fit(docs, labels)), docs.schema)
+    return docs.mapInArrow(Lean(_KeepClean(fit(docs, labels))), docs.schema)
 
 
 def rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
