@@ -24,7 +24,7 @@ CELL_ROWS, MAX_PIVOTS = 128, 4096
 #: Vectors of a cell, and queries that open it, that meet in one task; larger cells are split.
 TOGETHER = 4096
 #: Neighbours of a node, and the share of changed edges below which the graph is taken as settled.
-DEGREE, SETTLED = 24, 0.01
+DEGREE, SETTLED = 12, 0.01
 #: Cells a query opens in one step, and the steps without a new result after which it stops.
 STRIDE, PATIENCE = 24, 1
 
@@ -70,7 +70,10 @@ def neighbour_graph(nodes: DataFrame, degree: int = DEGREE) -> DataFrame:
     edges = stash(scored(nodes.select("node", F.explode(steps).alias("step")).select(
         "node", F.pmod(F.col("node") + F.col("step") * F.col("step"), F.lit(count)).cast("int").alias("near"))), "graph")
     while True:
-        both = edges.select("node", "near").union(edges.select("near", "node")).distinct()
+        # A node near to very many would multiply the rows: of the edges that lead to a node, its best ones are followed.
+        back = edges.select(F.col("near").alias("node"), F.col("node").alias("near"), "score").withColumn(
+            "place", F.row_number().over(best)).where(F.col("place") <= degree)
+        both = edges.select("node", "near").union(back.select("node", "near")).distinct()
         further = both.alias("a").join(both.alias("b"), F.col("a.near") == F.col("b.node")).select("a.node", "b.near")
         better = stash(scored(further.union(both)), "graph")
         changed = better.join(edges, ["node", "near"], "left_anti").count()
