@@ -28,10 +28,16 @@ BATCH_BYTES = 64 << 30
 def table_stream(spark: SparkSession, directory: str, schema, glob: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """New Parquet files matching ``glob`` in ``directory``, read as a stream with a fixed schema.
 
+    A match may also be a folder of part files, as Spark writes a table; each new part is new input then.
     A micro-batch takes files up to ``batch_bytes``, and one file at least.
     """
-    return (spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxBytesPerTrigger", batch_bytes)
-            .parquet(directory))
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
+            .parquet(_matches(directory, glob)))
+
+
+def _matches(directory: str, glob: str) -> str:
+    """``glob`` in ``directory`` as a pattern even if it is a plain name: a stream takes a plain path for a folder."""
+    return f"{directory.rstrip('/')}/{{{glob}}}"
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -79,7 +85,7 @@ def cart_outcomes(carts: DataFrame) -> DataFrame:
 def _run(spark: SparkSession, directory: str, glob: str, table: str, build, keys, schema, out_dir: str | None):
     sink.use_rocksdb_state(spark)
     out_dir = out_dir or new_work_dir(spark, f"{table}_stream")
-    source_schema = spark.read.option("pathGlobFilter", glob).parquet(directory).schema
+    source_schema = spark.read.parquet(_matches(directory, glob)).schema
     stream = table_stream(spark, directory, source_schema, glob)
     sink.run_until_caught_up(build(stream), f"{out_dir}/table", f"{out_dir}/checkpoint")
     return sink.current_table(spark, f"{out_dir}/table", keys, schema)
