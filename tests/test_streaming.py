@@ -33,7 +33,7 @@ def test_restart_neither_loses_nor_double_counts(spark, sf_mid, tmp_path, table,
     assert_same(third, duck(sql, sf_mid))
 
 
-@pytest.mark.parametrize("table,fn,sql", CASES[:1], ids=[c[0] for c in CASES[:1]])
+@pytest.mark.parametrize("table,fn,sql", CASES[:2], ids=[c[0] for c in CASES[:2]])
 def test_a_table_may_be_a_folder_of_part_files(spark, sf_small, tmp_path, table, fn, sql):
     rows = spark.read.parquet(os.path.join(sf_small, f"{table}.parquet"))
     rows.repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
