@@ -130,10 +130,20 @@ ITEM_MEASURES = ["quantity", "unit_price", "discount_amount", "tax_amount", "lin
 
 
 def resolve_items(items: DataFrame, tx: DataFrame, products: DataFrame) -> DataFrame:
-    """Every line with its transaction and product natural keys (null where they do not resolve)."""
+    """Every line with its transaction and product natural keys (null where they do not resolve).
+
+    A line with both keys needs its source's ids and times no more; they are null, so that writing it takes less.
+    """
     tx_keys = distinct_by(tx.select("transaction_id", "transaction_key"), "transaction_id")
     product_keys = distinct_by(products.select("product_id", "product_key"), "product_id")
-    return items.join(tx_keys, "transaction_id", "left").join(product_keys, "product_id", "left")
+    joined = items.join(tx_keys, "transaction_id", "left").join(product_keys, "product_id", "left")
+    return only_where(joined, F.col("transaction_key").isNull() | F.col("product_key").isNull(),
+                      [c for c in items.columns if c not in ITEM_MEASURES])
+
+
+def only_where(df: DataFrame, condition: Column, columns: Sequence[str]) -> DataFrame:
+    """``df`` with ``columns`` set to null in all rows that do not meet ``condition``."""
+    return df.withColumns({c: F.when(condition, F.col(c)) for c in columns})
 
 
 def stage_items(resolved: DataFrame) -> DataFrame:
@@ -173,14 +183,14 @@ def assign_surrogate_ids(df: DataFrame, order: Sequence[str], id_col: str, start
     return ranged.withColumn(id_col, offset + position + 1)
 
 
-def latest_staged(staged: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The winning staged row per natural key: greatest ``order``, then the remaining columns, for a stable pick."""
-    rest = [F.col(c) for c in staged.columns if c not in key]
-    cols = staged.columns
-    packed = F.struct(*[F.col(c) for c in cols])
-    ordering = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(list(order) + rest)])
-    return staged.groupBy(*[F.col(k) for k in key]).agg(F.max_by(packed, ordering).alias("_w")).select(
-        *[F.col(f"_w.{c}").alias(c) for c in cols])
+def latest_staged(staged: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The winning staged row per natural key: greatest ``order``, then the remaining columns, for a stable pick.
+
+    The compared columns are the whole row but its key, so each row is shuffled once and not beside a copy of itself.
+    """
+    ranked = [*order, *[c for c in staged.columns if c not in key and c not in order]]
+    winners = staged.groupBy(*key).agg(F.max(F.struct(*ranked)).alias("_w"))
+    return winners.select(*[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in staged.columns])
 
 
 def upsert_dimension(current: DataFrame | None, winners: DataFrame, key: Sequence[str], id_col: str,

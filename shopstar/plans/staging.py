@@ -167,7 +167,7 @@ def customer_dimension(spark: SparkSession, customers: DataFrame, out_dir: str,
                                  "is_active": F.lit(True)})
     limits = {k: v for k, v in _limits("customers").items() if k != "customer_key"} | {"customer_key": 50}
     return _load_dimension(spark, staged, ["customer_key"],
-                           [F.col("processed_at"), F.col("batch_id"), F.col("update_date")], "customer_id",
+                           ["processed_at", "batch_id", "update_date"], "customer_id",
                            ["first_name", "last_name", "email", "phone", "created_at", "updated_at", "is_active"],
                            limits, "dim_customer", out_dir, current)
 
@@ -179,7 +179,7 @@ def product_dimension(spark: SparkSession, products: DataFrame, out_dir: str, cu
                                  "is_active": F.lit(True)})
     limits = _limits("products")
     dim = _load_dimension(spark, staged, ["product_key"],
-                          [F.col("processed_at"), F.col("batch_id")], "product_id",
+                          ["processed_at", "batch_id"], "product_id",
                           ["product_name", "description", "category", "subcategory", "brand", "supplier",
                            "unit_price", "cost_price", "created_at", "updated_at", "is_active"],
                           limits, "dim_product", out_dir, current, required=("product_name",))
@@ -191,7 +191,7 @@ def location_dimension(spark: SparkSession, locations: DataFrame, out_dir: str,
     """One row per distinct place (its five columns, compared null-safely); the latest-updated row wins."""
     staged = W.stamp_lineage(locations, source, run_ts)
     return _load_dimension(spark, staged, W.PLACE_COLUMNS,
-                           [F.col("processed_at"), F.col("batch_id"), F.col("updated_at"), F.col("created_at")],
+                           ["processed_at", "batch_id", "updated_at", "created_at"],
                            "location_id", ["created_at", "updated_at"], _limits("locations"), "dim_location",
                            out_dir, current, null_key_allowed=True)
 
@@ -225,6 +225,19 @@ FACT_COLUMNS = ["transaction_id", "transaction_key", "customer_id", "date_id", "
 LINE_COLUMNS = ["transaction_item_id", "transaction_id", "product_id", *W.ITEM_MEASURES, "created_at"]
 
 
+def _number_accepted(rows: DataFrame, order: list[str], id_col: str, start: int, needed: list[str],
+                     rejects_path: str) -> DataFrame:
+    """Rows without a ``reason``, numbered in ``order`` from ``start + 1``; the others are written to ``rejects_path``.
+
+    Rejected rows come last, so they leave no gaps. Accepted rows keep their ``needed`` columns only.
+    """
+    rejected = F.col("reason").isNotNull()
+    slim = W.only_where(rows, rejected, [c for c in rows.columns if c not in [*needed, "reason"]])
+    numbered = W.assign_surrogate_ids(slim.withColumn("_rejected", rejected), ["_rejected", *order], "_number", start)
+    numbered.where("_rejected").select(rows.columns).write.mode("errorifexists").parquet(rejects_path)
+    return numbered.where("NOT _rejected").select(*needed, F.col("_number").alias(id_col))
+
+
 def transaction_facts(staged_tx: DataFrame, staged_items: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                       dim_location: DataFrame, out_dir: str, current: DataFrame | None = None,
                       current_lines: DataFrame | None = None, dim_date: DataFrame | None = None) -> DataFrame:
@@ -234,9 +247,9 @@ def transaction_facts(staged_tx: DataFrame, staged_items: DataFrame, dim_custome
     that does not resolve rejects the transaction, and so does a day that ``dim_date``, if given, lacks). Transactions
     already in ``current`` are skipped with their lines. Lines of each loaded transaction come from its winning batch
     and are never de-duplicated. Rejected transactions, their lines, and lines of unknown products go to
-    ``_quarantine`` with a reason. What joins give is written once, then split.
+    ``_quarantine`` with a reason. What joins give is numbered with the rejected rows last, kept once, then split.
     """
-    winners = W.latest_staged(staged_tx, ["transaction_key"], [F.col("processed_at"), F.col("batch_id")])
+    winners = W.latest_staged(staged_tx, ["transaction_key"], ["processed_at", "batch_id"])
     if current is not None:
         winners = winners.join(current.select("transaction_key"), "transaction_key", "left_anti")
         staged_items = staged_items.join(current.select("transaction_key"), "transaction_key", "left_anti")
@@ -252,15 +265,13 @@ def transaction_facts(staged_tx: DataFrame, staged_items: DataFrame, dim_custome
     reason = (F.when(F.col("customer_key").isNotNull() & F.col("customer_id").isNull(), "customer is not in the dimension")
               .when(has_place & F.col("location_id").isNull(), "location is not in the dimension")
               .when(unknown_day, "day is not in the dimension"))
-    resolved = _write_snapshot(resolved.withColumn("reason", reason), f"{out_dir}/_resolved/fact_transaction")
-    resolved.where("reason IS NOT NULL").write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/fact_transaction")
-    good = resolved.where("reason IS NULL").select(
-        "transaction_key", "batch_id", "customer_id", "date_id", "location_id",
-        "total_amount", "discount_amount", "tax_amount", "shipping_amount", "payment_method", "channel",
-        F.date_format("transaction_date", "HH:mm:ss").alias("transaction_time"),
-        F.coalesce("is_return", F.lit(False)).alias("is_return"), F.col("transaction_date").alias("created_at"))
     start = 0 if current is None else (current.agg(F.max("transaction_id")).first()[0] or 0)
-    numbered = W.assign_surrogate_ids(good, ["transaction_key"], "transaction_id", int(start))
+    numbered = _number_accepted(resolved.withColumn("reason", reason), ["transaction_key"], "transaction_id", int(start), [
+        "transaction_key", "batch_id", "customer_id", "date_id", "location_id", "total_amount", "discount_amount",
+        "tax_amount", "shipping_amount", "payment_method", "channel", "transaction_date", "is_return"],
+        f"{out_dir}/_quarantine/fact_transaction").withColumns({
+            "transaction_time": F.date_format("transaction_date", "HH:mm:ss"),
+            "is_return": F.coalesce("is_return", F.lit(False)), "created_at": F.col("transaction_date")})
     new_facts = _write_snapshot(numbered.select(*FACT_COLUMNS, "batch_id"), f"{out_dir}/_new_fact_transaction")
 
     lines = staged_items.join(new_facts.select("transaction_key", "batch_id", "transaction_id"),
@@ -268,14 +279,12 @@ def transaction_facts(staged_tx: DataFrame, staged_items: DataFrame, dim_custome
         dim_product.select("product_key", "product_id"), "product_key", "left")
     reason = (F.when(F.col("transaction_id").isNull(), "transaction is not loaded")
               .when(F.col("product_id").isNull(), "product is not in the dimension"))
-    lines = _write_snapshot(lines.withColumn("reason", reason), f"{out_dir}/_resolved/fact_transaction_item")
-    lines.where("reason IS NOT NULL").write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/fact_transaction_item")
     line_start = 0 if current_lines is None else (current_lines.agg(F.max("transaction_item_id")).first()[0] or 0)
-    good_lines = lines.where("reason IS NULL").select(
-        "transaction_key", "product_key", "transaction_id", "product_id", *W.ITEM_MEASURES,
-        F.col("processed_at").alias("created_at"))
-    numbered_lines = W.assign_surrogate_ids(good_lines, ["transaction_key", "product_key", *W.ITEM_MEASURES],
-                                            "transaction_item_id", int(line_start))
+    # New transactions are numbered by key, so their ids put the lines in the order of the keys.
+    numbered_lines = _number_accepted(
+        lines.withColumn("reason", reason), ["transaction_id", "product_key", *W.ITEM_MEASURES], "transaction_item_id",
+        int(line_start), ["transaction_id", "product_key", "product_id", *W.ITEM_MEASURES, "processed_at"],
+        f"{out_dir}/_quarantine/fact_transaction_item").withColumn("created_at", F.col("processed_at"))
     facts, line_facts = new_facts.select(*FACT_COLUMNS), numbered_lines.select(*LINE_COLUMNS)
     if current is not None:
         facts = current.select(*FACT_COLUMNS).unionByName(facts)

@@ -71,6 +71,48 @@ def test_transaction_facts_load_lines_and_skip_loaded(spark, sf_mid, tmp_path):
     assert spark.read.parquet(str(tmp_path / "wh2" / "_new_fact_transaction")).count() == 0
 
 
+def test_lines_keep_source_ids_only_if_rejected(spark):
+    # Made-up lines for the test; the second has an unknown product.
+    items = spark.createDataFrame([(1, 5, 7, 2, 3, 0, 0, 6), (2, 5, 8, 1, 3, 0, 0, 3)],
+                                  ["transaction_item_id", "transaction_id", "product_id", *W.ITEM_MEASURES])
+    tx = spark.createDataFrame([(5, "t5")], "transaction_id long, transaction_key string")
+    products = spark.createDataFrame([(7, "p7")], "product_id long, product_key string")
+    resolved = W.resolve_items(items, tx, products)
+    assert [tuple(r) for r in W.stage_items(resolved).collect()] == [("t5", "p7", 2, 3, 0, 0, 6)]
+    rejected = W.rejected_items(resolved).first()
+    assert (rejected.transaction_item_id, rejected.transaction_id, rejected.product_id) == (2, 5, 8)
+    assert resolved.where("product_key IS NOT NULL").select("transaction_item_id", "transaction_id", "product_id").first() \
+        == (None, None, None)
+
+
+def test_rejected_rows_leave_no_gaps_and_no_second_copy_is_written(spark, tmp_path):
+    # Made-up staged rows for the test: t2 has an unknown customer, one line of t3 an unknown product.
+    day = dt.datetime(2024, 5, 1, 12)
+    place = ("DE", None, None, "Ulm", None)
+    staged = W.stamp_lineage(spark.createDataFrame(
+        [(f"t{i}", day, customer, *place, 1, 0, 0, 0, "card", "web", None) for i, customer in [(3, "c1"), (2, "c9"), (1, None)]],
+        "transaction_key string, transaction_date timestamp_ntz, customer_key string, country string, region string, "
+        "state string, city string, postal_code string, total_amount int, discount_amount int, tax_amount int, "
+        "shipping_amount int, payment_method string, channel string, is_return boolean"), "shop", staging.RUN_TS)
+    lines = W.stamp_lineage(spark.createDataFrame(
+        [(t, p, 1, 1, 0, 0, 1) for t, p in [("t1", "p1"), ("t1", "p1"), ("t2", "p1"), ("t3", "p9"), ("t3", "p1")]],
+        ["transaction_key", "product_key", *W.ITEM_MEASURES]), "shop", staging.RUN_TS)
+    facts = staging.transaction_facts(
+        staged, lines, spark.createDataFrame([("c1", 11)], "customer_key string, customer_id long"),
+        spark.createDataFrame([("p1", 21)], "product_key string, product_id long"),
+        spark.createDataFrame([(*place, 31)], "country string, region string, state string, city string, "
+                                              "postal_code string, location_id long"), str(tmp_path))
+    assert sorted((r.transaction_key, r.transaction_id, r.customer_id, r.location_id) for r in facts.collect()) == \
+        [("t1", 1, None, 31), ("t3", 2, 11, 31)]
+    loaded = spark.read.parquet(f"{tmp_path}/fact_transaction_item").collect()
+    assert sorted((r.transaction_item_id, r.transaction_id, r.product_id) for r in loaded) == [(1, 1, 21), (2, 1, 21), (3, 2, 21)]
+    rejects = spark.read.parquet(f"{tmp_path}/_quarantine/fact_transaction").first()
+    assert (rejects.transaction_key, rejects.customer_key, rejects.city, rejects.source) == ("t2", "c9", "Ulm", "shop")
+    rejects = spark.read.parquet(f"{tmp_path}/_quarantine/fact_transaction_item").collect()
+    assert sorted((r.transaction_key, r.product_key, r.source) for r in rejects) == [("t2", "p1", "shop"), ("t3", "p9", "shop")]
+    assert not (tmp_path / "_resolved").exists()
+
+
 def test_batch_to_staging_reports_and_reruns(spark, sf_mid, tmp_path):
     out = str(tmp_path / "stg")
     first = {r["entity"]: r.asDict() for r in staging.load_batch_to_staging(spark, sf_mid, staging_dir=out).collect()}
