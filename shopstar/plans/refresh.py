@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.functions.dedupe import distinct_by, latest_by
+from shopstar.functions.dedupe import distinct_by
 from shopstar.operators import warehouse as W
 from shopstar.plans import staging
 from shopstar.plans.checks import FIRST_DAY, LAST_DAY
@@ -44,7 +44,7 @@ def inventory_facts(stock: DataFrame, products: DataFrame, locations: DataFrame,
                                  F.col("location_id").alias("_location"))
     location_ids = (distinct_by(locations.select("location_id", *W.PLACE_COLUMNS), "location_id")
                     .join(places, W.same_place("_d_")).select("location_id", "_location"))
-    resolved = (latest_by(stock, ["inventory_id"], [F.col("updated_at"), F.col("created_at")])
+    resolved = (W.latest_staged(stock, ["inventory_id"], ["updated_at", "created_at"])
                 .join(product_ids, "product_id", "left").join(location_ids, "location_id", "left")
                 .join(dim_date.select("date_id", F.lit(True).alias("_day")), "date_id", "left"))
     reason = (F.when(F.col("product_id").isNotNull() & F.col("_product").isNull(), "product is not in the dimension")

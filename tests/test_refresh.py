@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopstar.plans import refresh
 from shopstar.sources.published import current_state, publish, read_published
@@ -58,6 +59,17 @@ def test_rejects_have_reasons_and_a_rerun_changes_nothing(spark, shop, tmp_path)
     assert contents(spark, root) == before and again == {name: loaded for name, (loaded, _) in report.items()}
 
 
+def test_of_stock_copies_with_equal_times_the_greatest_counts(spark, shop, tmp_path):
+    # Made-up stock for the test: copies of one record that differ in quantity alone, in either order.
+    record = shop["stock_levels"].where("inventory_id = 2")
+    copies = [record.withColumn("quantity_on_hand", F.lit(n).cast("int")) for n in (6, 9, 7)]
+    for i, order in enumerate([(0, 1, 2), (2, 1, 0), (1, 0, 2)]):
+        stock = copies[order[0]].union(copies[order[1]]).union(copies[order[2]]).coalesce(1)
+        root = str(tmp_path / f"warehouse{i}")
+        refresh.refresh(spark, {**shop, "stock_levels": stock}, root)
+        assert [r.quantity_on_hand for r in read_published(spark, root, "fact_inventory").collect()] == [9]
+
+
 def test_a_load_that_fails_halfway_leaves_the_old_state(spark, shop, tmp_path, monkeypatch):
     root = str(tmp_path / "warehouse")
     refresh.refresh(spark, shop, root)
