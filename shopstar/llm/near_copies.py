@@ -28,6 +28,9 @@ SHARE = 0.001
 COMMON_WEIGHT = 0.9
 #: Texts of a band, and their shingles, that meet in one block; texts that all blocks of a larger band share.
 TOGETHER, SHINGLES_TOGETHER, SHARED = 1024, 1 << 22, 16
+#: Bits of the filter that finds the candidates among all texts. With very many candidates it lets more others through,
+#: which costs time only.
+FILTER_BITS = 1 << 25
 
 _WEIGHT_BITS = np.uint64(24)
 _SLOTS = 20  # bits of the table of samples
@@ -147,7 +150,7 @@ class _Sign:
 
 
 class _Pack:
-    """Arrow map from (node, text) to the text's weighted shingles in ascending order.
+    """Arrow map from (node, text) to the text's weighted shingles in ascending order, and their number ``n``.
 
     Each is one number: 40 bits of the shingle, then its weight in units of 1 / 65,536.
     """
@@ -163,9 +166,9 @@ class _Pack:
                 packed = (shingle >> _WEIGHT_BITS << _WEIGHT_BITS) | weight
                 ends = np.searchsorted(text, np.arange(len(part) + 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("node").slice(at, len(part)),
+                    [batch.column("node").slice(at, len(part)), pa.array(np.diff(ends)),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(packed.view(np.int64)))],
-                    names=["node", "packed"])
+                    names=["node", "n", "packed"])
 
 
 class _Link:
@@ -241,6 +244,24 @@ def _candidates(signed: DataFrame) -> DataFrame:
     return stash(bands.join(kept, "key"), "bands")
 
 
+def _pick(node, doc_id) -> F.Column:
+    """One number for the rows that have both the text and the id; a null id counts as one."""
+    return F.xxhash64(node, doc_id)
+
+
+def _likely(rows: DataFrame, picks: DataFrame) -> DataFrame:
+    """The rows whose ``pick`` is in ``picks``, and a few others.
+
+    The rows stay where they are: only a bit for each pick is sent to them, in a table of bounded size.
+    """
+    slots = picks.select(F.pmod("pick", F.lit(FILTER_BITS)).alias("slot"))
+    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(slot % 64)))").alias("bits"))
+    slot = F.pmod("pick", F.lit(FILTER_BITS))
+    return (rows.withColumn("word", F.shiftright(slot, 6)).join(F.broadcast(words), "word")
+            .where(F.getbit("bits", (slot % 64).cast("int")) == 1).select(rows.columns))
+
+
 def _every(count) -> F.Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
@@ -253,11 +274,12 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float
     texts of a band stay in different classes unless they were compared.
     """
     members = _candidates(signed)
-    wanted = stash(members.select("node").distinct().join(signed.select("node", F.col("doc_id").alias("owner")), "node"),
-                   "wanted")
-    packed = stash(texts.join(wanted, "node").where("doc_id <=> owner").select("node", "text")
-                   .mapInArrow(Lean(_Pack(weights)), "node long, packed array<long>").dropDuplicates(["node"]), "candidates")
-    sized = members.join(packed.select("node", F.size("packed").alias("n")), "node")
+    pick = _pick("node", "doc_id").alias("pick")
+    wanted = stash(members.select("node").distinct().join(signed, "node").select(pick), "wanted")
+    # Most texts have no near-copy, so they are passed over where they lie instead of being sent to a join.
+    packed = stash(_likely(texts.select("node", "text", pick), wanted).select("node", "text")
+                   .mapInArrow(Lean(_Pack(weights)), "node long, n int, packed array<long>"), "candidates")
+    sized = members.join(packed.select("node", "n").distinct(), "node")
     bands = sized.groupBy("key").agg(F.count("*").alias("size"), F.greatest(
         F.ceil(F.count("*") / TOGETHER), F.ceil(F.sum("n") / SHINGLES_TOGETHER)).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("node", "key"), "parts").cast("int")
@@ -266,7 +288,8 @@ def similar_pairs(texts: DataFrame, signed: DataFrame, weights, threshold: float
 
     def linked(rows: DataFrame) -> DataFrame:
         """Links within the blocks of ``rows`` (``block, node, root, asks``)."""
-        found = rows.join(packed, "node").repartition("block").sortWithinPartitions("block")
+        once = packed.select("node", "packed").dropDuplicates(["node"])  # repeated rows
+        found = rows.join(once, "node").repartition("block").sortWithinPartitions("block")
         return stash(found.mapInArrow(Lean(_Link(threshold)), "node long, lead long"), "links")
 
     links = linked(placed.select(

@@ -129,6 +129,25 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
     assert kept[0].asDict().keys() == dict.fromkeys(table(spark, []).columns).keys()
 
 
+def test_whole_texts_are_sent_once_at_most(spark, monkeypatch):
+    """Texts without a near-copy are passed over where they lie."""
+    plans, write = {}, near_copies.stash
+
+    def noted(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, purpose)
+
+    monkeypatch.setattr(near_copies, "stash", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        kept = near_copies.one_of_each_class(table(spark, [(1, prose(1, 80)), (2, prose(1, 80) + " more"), (3, prose(2, 80))]))
+        assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plans["candidates"]
+
+
 def test_weighted_samples_agree_as_often_as_texts_are_similar():
     slots = np.arange(4000, dtype=np.uint64)
     hits = 0
