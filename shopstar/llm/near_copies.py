@@ -377,11 +377,13 @@ def one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     kept = _classified(docs, threshold).groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "node")).alias("least")).select(
-        "root", "least.doc_id", "least.node")
+        _pick("least.node", "least.doc_id").alias("pick"), "root", "least.doc_id", "least.node")
     # Packed, so that no column of docs can clash with those of the classes.
-    rows = docs.select(F.struct(*docs.columns).alias("row"))
-    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (_text_key(F.col("row.text")) == F.col("node"))
-    return rows.join(kept, same).groupBy("root").agg(F.first("row").alias("row")).select("row.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row")).withColumn("text_key", _text_key(F.col("row.text")))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("text_key") == F.col("node"))
+    # Joined and grouped by one number, so that whole rows are sent once. Text and id decide inside the group.
+    return (rows.withColumn("pick", _pick("text_key", "row.doc_id")).join(kept, "pick").groupBy("pick", "root")
+            .agg(F.first(F.when(same, F.col("row")), ignorenulls=True).alias("row")).select("row.*"))
 
 
 def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark):
 
 
 def test_whole_texts_are_sent_once_at_most(spark, monkeypatch):
-    """Texts without a near-copy are passed over where they lie."""
+    """Texts without a near-copy are passed over where they lie, and kept rows are joined and grouped in one go."""
     plans, write = {}, near_copies.stash
 
     def noted(df, purpose):
@@ -143,9 +143,11 @@ def test_whole_texts_are_sent_once_at_most(spark, monkeypatch):
     try:
         kept = near_copies.one_of_each_class(table(spark, [(1, prose(1, 80)), (2, prose(1, 80) + " more"), (3, prose(2, 80))]))
         assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
+        last = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in plans["candidates"]
+    assert "Exchange" not in last.split("SortMergeJoin")[0]
 
 
 def test_weighted_samples_agree_as_often_as_texts_are_similar():
