@@ -34,7 +34,9 @@ WORDS = 400_000
 
 _EDGE = re.compile(r"^[^\w@$!|+(€£]+|[^\w@$|+€£]+$")
 _DISGUISED = re.compile(r"[^\W\d_]*[\W\d_]|(.)\1\1")
-_SPACED = re.compile(r"(?<!\S)(?:[^\W_][ .*_-]+){3,}[^\W_](?!\w)")
+_TWICE = re.compile(r"(.)\1")
+_ONE = r"[^\W_]|[@$!|+(€£]"  # a letter, a digit or another look-alike
+_SPACED = re.compile(rf"(?<!\S)(?:(?:{_ONE})[ .*_-]+){{3,}}(?:{_ONE})(?!\w)")
 _SYMBOLS = np.full(256, 27, np.uint8)  # bytes of letters beyond a to z
 _SYMBOLS[:128] = 0
 for _letter in range(26):
@@ -64,7 +66,7 @@ class Restorer:
     def _symbol(letter: str) -> int:
         return ord(letter) - 96 if "a" <= letter <= "z" else 27
 
-    def word(self, word: str) -> str:
+    def word(self, word: str, inserted: float = INSERTED) -> str:
         """Viterbi path through the lattice of what each character may stand for; states are the last two letters."""
         paths = {(0, 0, ""): (0.0, "")}
         for char in word:
@@ -82,7 +84,7 @@ class Restorer:
                     if letter == last:
                         offer((a, b, last), score + REPEATED, text)
                 if not char.isalpha():
-                    offer((a, b, last), score + INSERTED, text)
+                    offer((a, b, last), score + inserted, text)
             paths = better
         return max((score + self.model[a][b][0], text) for (a, b, _), (score, text) in paths.items())[1]
 
@@ -94,9 +96,25 @@ class Restorer:
             return plain
         return self.word(word) if sum(c.isalpha() for c in word) > 1 else word
 
+    def readings(self, chunk: str) -> set[str]:
+        """What a lower-case chunk may say.
+
+        A letter that stands twice can belong there or be repeated. With one letter among look-alikes, all of them may
+        stand for letters.
+        """
+        word = self.chunk(chunk)
+        if word.isalpha():
+            return {word, self.word(word)} if _TWICE.search(word) else {word}
+        return {word, self.word(word, 4 * INSERTED)} if any(map(str.isalpha, word)) else {word}
+
     def spaced(self, text: str) -> list[str]:
-        """Words written letter by letter in a lower-case text."""
-        return [self.word(re.sub(r"[\s.*_-]", "", m[0])) for m in _SPACED.finditer(text)]
+        """Words written letter by letter in a lower-case text, each also without its first letter.
+
+        That one can be a word of its own, as in "a b i r d".
+        """
+        runs = (re.sub(r"[\s.*_-]", "", m[0]) for m in _SPACED.finditer(text))
+        return [word for run in runs if any(map(str.isalpha, run)) for part in (run, run[1:])
+                for word in (part, self.word(part))]
 
     def text(self, text: str) -> str:
         """The whole text, lower case, with disguised words restored."""
@@ -109,7 +127,7 @@ def features(word: str) -> tuple[str, ...]:
     return (word, *(f"{word[:n]}-" for n in (4, 5, 6) if len(word) >= n))
 
 
-_SINGLE = frozenset("abcdefghijklmnopqrstuvwxyz013457")
+_SINGLE = frozenset("abcdefghijklmnopqrstuvwxyz").union(LOOK_ALIKES)
 
 
 class Scorer:
@@ -120,7 +138,7 @@ class Scorer:
         self.known: dict[str, float] = {}
 
     def _learn(self, chunk: str) -> float:
-        return self._worth(self.restorer.chunk(chunk))
+        return max(map(self._worth, self.restorer.readings(chunk)))
 
     def _worth(self, word: str) -> float:
         return max((self.weights.get(f, 0.0) for f in features(word)), default=0.0)
@@ -134,18 +152,11 @@ class Scorer:
         for chunk in chunks.difference(known):
             known[chunk] = self._learn(chunk)
         best = max(map(known.__getitem__, chunks), default=0.0)
-        if len(chunks & _SINGLE) > 2 or "." in lower or "-" in lower or "*" in lower:
-            best = max([best, *map(self._worth, self.restorer.spaced(lower))]) if _maybe_spaced(lower) else best
+        if len(chunks & _SINGLE) > 1 or "." in lower or "-" in lower or "*" in lower:
+            best = max([best, *map(self._worth, self.restorer.spaced(lower))])
         return max(best, self.base)
 
 
-_THREE_APART = re.compile(r"(?<![^\s])\w[ .*_-]+\w[ .*_-]+\w[ .*_-]+\w(?!\w)")
-
-
-def _maybe_spaced(lower: str) -> bool:
-    return _THREE_APART.search(lower) is not None
-
-
 class _CountFeatures:
     """Arrow map: in how many of the texts each feature occurs; only ``among`` these, if given."""
 

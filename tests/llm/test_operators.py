@@ -223,6 +223,19 @@ def test_toxicity_on_held_out_documents_and_disguises(spark):
     assert later == {1000: 1, 1001: 0, 1002: 0}
 
 
+@pytest.mark.parametrize("text", ["grumblefoe", "grrumblefoe", "grumbllefoe", "g r u m b l e f o e", "a g r u m b l e f o e man",
+                                  "$ n 1 d e", "n o o n", "1d107"])
+def test_disguises_are_read_in_every_form(text):
+    """Invented insults with doubled letters, spaced letters and symbols, or hardly a letter left."""
+    counts = np.zeros(28**3, np.int64)
+    known = " ".join(["grumblefoe snide noon idiot"] * 500)
+    for batch in toxicity.count_letters(iter([pa.RecordBatch.from_pydict({"text": [known]})])):
+        counts[batch.column(0).to_numpy()] = batch.column(1).to_numpy()
+    scorer = toxicity.Scorer(toxicity.Restorer(counts), dict.fromkeys(("grumblefoe", "snide", "noon", "idiot"), 0.9), 0.1)
+    assert scorer.score(f"so {text}") == 0.9
+    assert scorer.score("so 107 a b") == 0.1
+
+
 def test_mixing_meets_its_targets_and_loses_nothing(spark):
     docs = table(spark, [(i, prose(i, 60) if i % 5 else prose(i, 40).upper() + "!!") for i in range(500)] + [(900, None)])
     labels = spark.range(250).selectExpr("id AS doc_id", "IF(id % 5 = 0, 'poor', 'good') AS domain")
