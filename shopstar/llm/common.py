@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,20 +32,34 @@ def stash(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(_nullable(df.schema)).parquet(path)
 
 
+ArrowMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
 class Lean:
-    """Arrow map that runs another one and returns freed memory to the system after each batch.
+    """Arrow map that runs others, each on what the one before it yields, and returns freed memory to the system.
 
-    Workers are reused, and Arrow's pool would keep what one stage needed at most while the next one runs.
+    Workers are reused, and they would keep what one stage needed at most while the next one runs. Several maps share
+    one worker here; mapped one after the other by Spark, each would have a worker of its own.
     """
 
-    def __init__(self, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
-        self.run = run
+    def __init__(self, *runs: ArrowMap):
+        self.runs = runs
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in self.run(batches):
+        for run in self.runs:
+            batches = run(batches)
+        for batch in batches:
             yield batch
             del batch
             pa.default_memory_pool().release_unused()
+        _trim()
+
+
+def _trim() -> None:
+    """Returns what numpy and others have freed to the system, where the C library (glibc) can do so."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -99,17 +114,23 @@ class _RunningIndex:
                 names=[*batch.schema.names, "part", "nth"])
 
 
-def number_within(df: DataFrame, key: str, name: str, purpose: str) -> DataFrame:
+def number_within(df: DataFrame, key: str, name: str, purpose: str, made_by: ArrowMap | None = None,
+                  schema: T.StructType | None = None) -> DataFrame:
     """Adds ``name``: a gapless number from 0 within each value of the long column ``key``.
 
+    With ``made_by``, the numbered rows are those of ``schema`` that this Arrow map makes from ``df``. It runs in the
+    workers that count the rows.
+
     No key is gathered anywhere: rows are counted where they lie, the counts per partition are summed up, and each
     partition's numbers start after those of the ones before it. A key with most of the rows costs no more.
     The counted rows are written first, so that a rerun of a lost task cannot deal numbers anew.
     """
-    schema = T.StructType([*df.schema.fields, T.StructField("part", T.LongType()), T.StructField("nth", T.LongType())])
-    counted = stash(df.mapInArrow(_RunningIndex(key), schema), purpose)
+    rows = schema or df.schema
+    runs = [made_by, _RunningIndex(key)] if made_by else [_RunningIndex(key)]
+    counted = stash(df.mapInArrow(Lean(*runs), T.StructType(
+        [*rows.fields, T.StructField("part", T.LongType()), T.StructField("nth", T.LongType())])), purpose)
     sizes = counted.groupBy(key, "part").agg((F.max("nth") + 1).alias("n"))
     before = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(key, "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     return (counted.join(starts, [key, "part"])
-            .select(*df.columns, (F.col("before") + F.col("nth")).alias(name)))
+            .select(*rows.names, (F.col("before") + F.col("nth")).alias(name)))

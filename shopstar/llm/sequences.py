@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from shopstar.llm.best_fit import Finder, Placement, pack
-from shopstar.llm.common import Lean, number_within, start, whole_texts
+from shopstar.llm.common import number_within, start, whole_texts
 from shopstar.llm.tokens import encoder, forget_encoders
 from shopstar.sources.tables import read_table
 
@@ -141,8 +141,8 @@ def pack_sequences(docs: DataFrame, vocabulary_file: str, capacity: int = 2048,
     with open(vocabulary_file, encoding="utf-8") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
     schema = T.StructType([*PIECES.fields, IDS]) if with_ids else PIECES
-    pieces = whole_texts(docs).mapInArrow(Lean(_Cut(vocabulary, capacity, end_id, with_ids)), schema)
-    numbered = number_within(pieces, "length", "number", "pieces")
+    numbered = number_within(whole_texts(docs), "length", "number", "pieces",
+                             _Cut(vocabulary, capacity, end_id, with_ids), schema)
     # At most one row per token length.
     counts = {r["length"]: r["n"] for r in
               numbered.groupBy("length").agg({"number": "max"}).toDF("length", "n").collect()}

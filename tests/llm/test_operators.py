@@ -11,8 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from shopstar.llm import (chat, mixing, near_copies, neighbours, personal_data, repeats, sequences, shards, tokens,
-                          top_scores, toxicity)
+from shopstar.llm import (chat, common, mixing, near_copies, neighbours, personal_data, repeats, sequences, shards,
+                          tokens, top_scores, toxicity)
 
 WORDS = [a + b + c for a in ("ka", "lo", "mi", "tu", "re") for b in ("n", "s", "ll", "rt") for c in ("a", "o", "ek", "is")]
 SCHEMA = "doc_id long, text string, lang string, class string, node string, part string, number string"
@@ -360,3 +360,28 @@ def test_packing_is_whole_gapless_and_tight(odd_docs):
             at += length
         assert at <= 512
     assert len(places) <= -(-total // 512) + 1 and os.environ["TOKENIZER_DIR"]
+
+
+def test_packing_runs_one_python_worker_for_each_task(odd_docs, monkeypatch, capsys):
+    stash = common.stash
+    monkeypatch.setattr(common, "stash", lambda df, purpose: df.explain() or stash(df, purpose))
+    sequences.pack_sequences(odd_docs, sequences.default_vocabulary())
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
+def test_workers_return_the_memory_that_a_map_has_freed():
+    def resident() -> int:
+        with open("/proc/self/statm") as file:
+            return int(file.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    last = []
+
+    def greedy(batches):
+        arrays = [np.ones(8_000) for _ in range(2_000)]  # 128 MB
+        last.append(np.ones(8_000))  # lies behind them, so that the heap cannot just end earlier
+        del arrays
+        yield from batches
+
+    before = resident()
+    assert list(common.Lean(greedy)(iter([]))) == []
+    assert resident() - before < 40e6
